@@ -291,3 +291,61 @@ def attach_labels(features: DataFrame, purchases: DataFrame) -> DataFrame:
     return features.join(bought, ["label_day", "user_id", "item_id"], "left").withColumn(
         "label", F.coalesce(F.col("bought"), F.lit(0)).cast("int")
     ).drop("bought")
+
+
+def features_from_daily(
+    daily: DataFrame,
+    catalog: DataFrame,
+    label_days: list[dt.date],
+    window_days: int = WINDOW_DAYS,
+    weights: dict | None = None,
+) -> DataFrame:
+    """Labelled window features of the given label days from per-day pair activity.
+
+    ``daily`` is :func:`daily_pair_activity` output (counts per date and pair). Each daily row
+    feeds the label days after it and sets the label of its own date, as in
+    :func:`window_features`; the result has the same columns. Rows with label days past the
+    data carry label 0 and are the caller's to relabel.
+    """
+    days = F.array(*[F.lit(d) for d in sorted(set(label_days))])
+    offsets = F.array(*[F.lit(i) for i in range(0, window_days + 1)])
+    fanned = (
+        daily.select("*", F.explode(offsets).alias("offset"))
+        .withColumn("label_day", F.date_add("date", F.col("offset")))
+        .where(F.array_contains(days, F.col("label_day")))
+    )
+    in_window = F.col("offset") >= 1
+    last_day = F.col("offset") == 1
+
+    def window_sum(c: str, cond: Column = in_window) -> Column:
+        return F.sum(F.when(cond, F.col(c)).otherwise(0)).cast("bigint")
+
+    grouped = (
+        fanned.groupBy("label_day", "user_id", "item_id")
+        .agg(
+            window_sum("view_cnt").alias("view_cnt"),
+            window_sum("fav_cnt").alias("fav_cnt"),
+            window_sum("cart_cnt").alias("cart_cnt"),
+            window_sum("buy_cnt").alias("buy_cnt"),
+            F.max(F.when(in_window, F.col("last_time"))).alias("last_time"),
+            window_sum("view_cnt", last_day).alias("last_day_view_cnt"),
+            window_sum("cart_cnt", last_day).alias("last_day_cart_cnt"),
+            window_sum("buy_cnt", last_day).alias("last_day_buy_cnt"),
+            F.count_if(in_window).alias("window_rows"),
+            F.max(F.when((F.col("offset") == 0) & (F.col("buy_cnt") > 0), 1).otherwise(0)).alias("label"),
+        )
+        .where(F.col("window_rows") > 0)
+    )
+    grouped = attach_category(grouped, catalog)
+    return grouped.select(
+        *FEATURE_COLUMNS[:9],
+        weighted_sum(F.col("view_cnt"), F.col("fav_cnt"), F.col("cart_cnt"), F.col("buy_cnt"), weights).alias(
+            "weighted_score"
+        ),
+        "last_day_view_cnt",
+        "last_day_cart_cnt",
+        "last_day_buy_cnt",
+        (F.col("cart_cnt") / (F.col("view_cnt") + F.lit(1.0))).alias("cart_ratio"),
+        hours_until(F.col("last_time"), F.col("label_day")).alias("hours_to_pred"),
+        F.col("label").cast("int").alias("label"),
+    )

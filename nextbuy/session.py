@@ -8,6 +8,7 @@ fresh sub-folder per run.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +34,17 @@ def build_session(master: str | None = None, app_name: str = "nextbuy", conf: di
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when the cluster names none."""
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    A cluster must name one. A local session without one gets a fresh private folder, which is
+    recorded in the session so that later jobs of the same session share it.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
+        folder = tempfile.mkdtemp(prefix="nextbuy-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
