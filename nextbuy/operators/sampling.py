@@ -49,11 +49,15 @@ def _ranked_prefix(rows: DataFrame, limits: DataFrame, limit_col: str, key: str,
     """
     counts = rows.groupBy("label_day", bucket).count()
     by_bucket = Window.partitionBy("label_day").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    whole_day = Window.partitionBy("label_day")
+    # A limit above the day's row count takes every row.
+    limit = F.least(F.col(limit_col), F.sum("count").over(whole_day))
     cuts = (
         counts.join(F.broadcast(limits), "label_day")
+        .withColumn("_limit", limit)
         .withColumn("before", F.coalesce(F.sum("count").over(by_bucket), F.lit(0)))
-        .where((F.col("before") < F.col(limit_col)) & (F.col("before") + F.col("count") >= F.col(limit_col)))
-        .select("label_day", F.col(bucket).alias("cut_bucket"), (F.col(limit_col) - F.col("before")).alias("need"))
+        .where((F.col("before") < F.col("_limit")) & (F.col("before") + F.col("count") >= F.col("_limit")))
+        .select("label_day", F.col(bucket).alias("cut_bucket"), (F.col("_limit") - F.col("before")).alias("need"))
     )
     marked = rows.join(F.broadcast(cuts), "label_day")
     whole = marked.where(F.col(bucket) < F.col("cut_bucket"))
