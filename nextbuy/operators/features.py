@@ -144,21 +144,23 @@ def window_features(
     window_days: int = WINDOW_DAYS,
     labelled: bool = True,
     weights: dict | None = None,
+    whole_log: bool = False,
 ) -> DataFrame:
     """Features of every pair and every label day from ``first_label_day`` to ``last_label_day``.
 
     ``log`` holds ``user_id, item_id, behavior_type, time, date`` (plus ``item_category`` when
     ``catalog`` is None). With ``labelled``, ``label`` is 1 when the pair has a purchase dated
-    on the label day; label days must then lie inside the log.
+    on the label day; label days must then lie inside the log. ``whole_log`` says the label
+    days span the whole log, so no row needs to be dropped by date before the fan-out.
     """
     lo = _days(first_label_day, -window_days)
     hi = last_label_day if labelled else _days(last_label_day, -1)
     keep = ["user_id", "item_id", "behavior_type", "time"]
     if catalog is None:
         keep.append("item_category")
+    rows = log if whole_log else log.where(F.col("date").between(F.lit(lo), F.lit(hi)))
     fanned = (
-        log.where(F.col("date").between(F.lit(lo), F.lit(hi)))
-        .select(*keep, "date", F.explode(_offsets(window_days, labelled)).alias("offset"))
+        rows.select(*keep, "date", F.explode(_offsets(window_days, labelled)).alias("offset"))
         .withColumn("label_day", F.date_add("date", F.col("offset")))
         .where(F.col("label_day").between(F.lit(first_label_day), F.lit(last_label_day)))
     )
@@ -216,7 +218,7 @@ def training_features(
 ) -> DataFrame:
     """Labelled features of every training label day ``min_date+W .. max_date``."""
     return window_features(
-        log, catalog, _days(min_date, window_days), max_date, window_days, labelled=True, weights=weights
+        log, catalog, _days(min_date, window_days), max_date, window_days, True, weights, whole_log=True
     )
 
 
