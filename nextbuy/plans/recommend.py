@@ -46,10 +46,21 @@ def recommend_next_day_variant(spark: SparkSession, tables: str, output: str | N
     return recommend(spark, tables, VARIANT, output)
 
 
-def recommend_with_stand_in_score(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The whole run with the stand-in score ``s / (1 + s)`` in place of the model."""
-    inputs = Inputs(spark, tables, FINAL, keep=True)
+def recommend_stand_in(spark: SparkSession, tables: str, preset: Preset, output: str | None = None) -> DataFrame:
+    """The whole run of ``preset`` with the stand-in score ``s / (1 + s)`` in place of the model."""
+    inputs = Inputs(spark, tables, preset, keep=True)
     pairs = tuning.selected_pairs(inputs)
-    path = output or run_folder(spark, "recommend-stand-in")
+    path = output or run_folder(spark, f"recommend-stand-in-{preset.name}")
     write_submission(pairs, path)
     return read_submission(spark, path)
+
+
+def recommend_with_stand_in_score(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The whole final-preset run with the stand-in score in place of the model."""
+    return recommend_stand_in(spark, tables, FINAL, output)
+
+
+def recommend_with_stand_in_score_variant(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The whole variant run with the stand-in score: windows from 2014-12-01, coarse grid,
+    score-only candidates."""
+    return recommend_stand_in(spark, tables, VARIANT, output)
