@@ -40,7 +40,10 @@ def parse_times(log: DataFrame, strict: bool = False) -> DataFrame:
     values stay null and any malformed value fails the query.
     """
     if strict:
-        return log.withColumn("time", strict_hour(F.col("time")))
+        parsed = log.withColumn("time", strict_hour(F.col("time")))
+        # The filter keeps every row but makes every time be checked, even when a later step
+        # (a count, say) reads no column of the rows.
+        return parsed.where(F.col("time").isNull() | F.col("time").isNotNull())
     return log.withColumn("time", readable_hour(F.col("time"))).where(F.col("time").isNotNull())
 
 

@@ -8,6 +8,7 @@ Balanced class weights enter through ``weightCol``.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from nextbuy.config import TreeSettings
 from nextbuy.operators.features import MODEL_INPUTS
 from nextbuy.operators.sampling import class_weights
+from nextbuy.session import shared_folder
 
 
 def feature_vectors(features: DataFrame) -> DataFrame:
@@ -49,16 +51,27 @@ def _classifier(settings: TreeSettings, rows_per_leaf: int) -> GBTClassifier:
         minInstancesPerNode=rows_per_leaf,
         featureSubsetStrategy=str(settings.feature_fraction),
         subsamplingRate=1.0,
+        checkpointInterval=10,
         seed=settings.seed,
     )
 
 
-def fit_window(train: DataFrame, settings: TreeSettings) -> GBTClassificationModel:
-    """Fit one window's model on its balanced rows (``label_day`` already selected)."""
+def fit_window(train: DataFrame, settings: TreeSettings, rows_per_partition: int = 500_000) -> GBTClassificationModel:
+    """Fit one window's model on its balanced rows (``label_day`` already selected).
+
+    Boosting runs a few small jobs per tree, so the rows are packed into as few partitions as
+    their number allows, and the fit checkpoints every ten trees to the session's shared folder
+    so that the lineage of a long fit stays short.
+    """
+    shared_folder(train.sparkSession)
     weighted = class_weights(train).withColumn("label", F.col("label").cast("double"))
-    data = _assembled(weighted).select("features", "label", "weight")
-    data = data.persist()
+    data = _assembled(weighted).select("features", "label", "weight").persist()
     try:
+        n = data.count()
+        packed = data.repartition(max(1, math.ceil(n / rows_per_partition))).persist()
+        packed.count()
+        data.unpersist()
+        data = packed
         return _classifier(settings, settings.min_rows_per_leaf).fit(data)
     finally:
         data.unpersist()

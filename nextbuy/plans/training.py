@@ -124,9 +124,10 @@ def model_score_summary(spark: SparkSession, tables: str) -> DataFrame:
     return score_summary(spark, scored.select("score"))
 
 
-def backtest(inputs: Inputs, days: list | None = None, parallelism: int = 4) -> DataFrame:
+def backtest(inputs: Inputs, days: list | None = None, parallelism: int | None = None) -> tuple[DataFrame, dict]:
     """Per eligible window: fit on its balanced rows, score all its rows, tune the threshold."""
     days = eligible_days(inputs) if days is None else days
+    parallelism = parallelism or min(len(days), inputs.spark.sparkContext.defaultParallelism, 16)
     train = balanced(inputs)
     models = model.fit_windows(train, days, inputs.preset.trees, parallelism)
     windows = inputs.spark.createDataFrame([(d,) for d in days], "label_day date")
