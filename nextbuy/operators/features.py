@@ -139,8 +139,8 @@ def _offsets(window_days: int, labelled: bool) -> Column:
 def window_features(
     log: DataFrame,
     catalog: DataFrame | None,
-    first_label_day: dt.date,
-    last_label_day: dt.date,
+    first_label_day: dt.date | None,
+    last_label_day: dt.date | None,
     window_days: int = WINDOW_DAYS,
     labelled: bool = True,
     weights: dict | None = None,
@@ -151,19 +151,23 @@ def window_features(
     ``log`` holds ``user_id, item_id, behavior_type, time, date`` (plus ``item_category`` when
     ``catalog`` is None). With ``labelled``, ``label`` is 1 when the pair has a purchase dated
     on the label day; label days must then lie inside the log. ``whole_log`` says the label
-    days span the whole log, so no row needs to be dropped by date before the fan-out.
+    days span the whole log, so no row needs to be dropped by date before the fan-out. With
+    no label days given, every label day whose window holds a row is built, partial windows at
+    both ends of the log included.
     """
-    lo = _days(first_label_day, -window_days)
-    hi = last_label_day if labelled else _days(last_label_day, -1)
     keep = ["user_id", "item_id", "behavior_type", "time"]
     if catalog is None:
         keep.append("item_category")
-    rows = log if whole_log else log.where(F.col("date").between(F.lit(lo), F.lit(hi)))
-    fanned = (
-        rows.select(*keep, "date", F.explode(_offsets(window_days, labelled)).alias("offset"))
-        .withColumn("label_day", F.date_add("date", F.col("offset")))
-        .where(F.col("label_day").between(F.lit(first_label_day), F.lit(last_label_day)))
+    rows = log
+    if first_label_day is not None and not whole_log:
+        lo = _days(first_label_day, -window_days)
+        hi = last_label_day if labelled else _days(last_label_day, -1)
+        rows = log.where(F.col("date").between(F.lit(lo), F.lit(hi)))
+    fanned = rows.select(*keep, "date", F.explode(_offsets(window_days, labelled)).alias("offset")).withColumn(
+        "label_day", F.date_add("date", F.col("offset"))
     )
+    if first_label_day is not None:
+        fanned = fanned.where(F.col("label_day").between(F.lit(first_label_day), F.lit(last_label_day)))
     code = F.col("behavior_type")
     in_window = F.col("offset") >= 1
     last_day = F.col("offset") == 1
@@ -208,6 +212,24 @@ def window_features(
     return feats
 
 
+def all_window_features(
+    log: DataFrame, catalog: DataFrame | None, window_days: int = WINDOW_DAYS, weights: dict | None = None
+) -> DataFrame:
+    """Features of every label day whose window holds a row, from one pass over the log.
+
+    The label days run from ``min_date + 1`` to ``max_date + W``; training windows, the
+    prediction window and the log's date range all follow from this one table.
+    """
+    return window_features(log, catalog, None, None, window_days, True, weights)
+
+
+def bounds_from_windows(windows: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """The log's first and last date, recovered from :func:`all_window_features` output."""
+    return windows.agg(
+        F.date_sub(F.min("label_day"), 1).alias("min_date"), F.date_sub(F.max("label_day"), window_days).alias("max_date")
+    )
+
+
 def training_features(
     log: DataFrame,
     catalog: DataFrame | None,

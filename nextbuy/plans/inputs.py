@@ -56,9 +56,18 @@ class Inputs:
             "user_id", "item_id", "behavior_type", "time", "date", "item_category"
         )
 
+    @cached_property
+    def windows(self) -> DataFrame:
+        """Features of every label day with window rows, built in one pass and kept."""
+        return reuse(features.all_window_features(self.parsed, self.catalog, self.preset.window_days, self.preset.weights))
+
     @cached_property
     def bounds(self) -> tuple[dt.date, dt.date]:
-        lo, hi = clean.log_bounds(self.parsed)
+        if self.keep:
+            row = features.bounds_from_windows(self.windows, self.preset.window_days).first()
+            lo, hi = row["min_date"], row["max_date"]
+        else:
+            lo, hi = clean.log_bounds(self.parsed)
         if lo is None:
             raise ValueError("the clean behaviour log is empty")
         return lo, hi
@@ -73,15 +82,24 @@ class Inputs:
 
     @cached_property
     def training(self) -> DataFrame:
-        """Labelled features of every training label day; kept when several stages read them."""
-        feats = features.training_features(
+        """Labelled features of every training label day.
+
+        A job that reads them several times (``keep``) takes them, the prediction window and the
+        date range from one kept pass over the log; a single read builds just these days.
+        """
+        if self.keep:
+            first = self.min_date + dt.timedelta(days=self.preset.window_days)
+            return self.windows.where(F.col("label_day").between(F.lit(first), F.lit(self.max_date)))
+        return features.training_features(
             self.parsed, self.catalog, self.min_date, self.max_date, self.preset.window_days, self.preset.weights
         )
-        return reuse(feats) if self.keep else feats
 
     @cached_property
     def prediction(self) -> DataFrame:
         """Unlabelled features of the day after the log ends."""
+        if self.keep:
+            day = self.max_date + dt.timedelta(days=1)
+            return self.windows.where(F.col("label_day") == F.lit(day)).drop("label")
         return features.prediction_features(
             self.parsed, self.catalog, self.max_date, self.preset.window_days, self.preset.weights
         )
