@@ -86,18 +86,6 @@ def clean_log(log: DataFrame, items: DataFrame) -> DataFrame:
     return clean.select("user_id", "item_id", "behavior_type", "time", "date", "item_category")
 
 
-def as_published_log(clean: DataFrame) -> DataFrame:
-    """The clean log with text identifiers, in its published column order."""
-    return clean.select(
-        as_text("user_id").alias("user_id"),
-        as_text("item_id").alias("item_id"),
-        "behavior_type",
-        "time",
-        "date",
-        "item_category",
-    )
-
-
 def date_range(log: DataFrame) -> DataFrame:
     """One row: the first and last date of a log with a ``date`` column (nulls when empty)."""
     return log.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))

@@ -111,6 +111,11 @@ class Inputs:
             self.training, self.min_date, self.preset.earliest_start, self.preset.window_days
         )
 
+    def release(self) -> None:
+        """Drop the kept tables once a job's results no longer depend on them."""
+        if "windows" in self.__dict__:
+            self.windows.unpersist()
+
     @cached_property
     def candidates(self) -> DataFrame:
         return features.filter_candidates(self.prediction, self.preset.candidate_rule)

@@ -33,6 +33,7 @@ def recommend(spark: SparkSession, tables: str, preset: Preset, output: str | No
     pairs = selection.hybrid_select(scored, float(threshold), inputs.items)
     path = output or run_folder(spark, f"recommend-{preset.name}")
     write_submission(pairs, path)
+    inputs.release()
     return read_submission(spark, path)
 
 
@@ -52,6 +53,7 @@ def recommend_stand_in(spark: SparkSession, tables: str, preset: Preset, output:
     pairs = tuning.selected_pairs(inputs)
     path = output or run_folder(spark, f"recommend-stand-in-{preset.name}")
     write_submission(pairs, path)
+    inputs.release()
     return read_submission(spark, path)
 
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.config import FINAL, VARIANT
 from nextbuy.functions.behavior import stand_in_score
 from nextbuy.operators import clean, evaluate, features, profile, sampling, selection
+from nextbuy.plans import recommend
 
 D = dt.date
 
@@ -216,3 +220,33 @@ def test_score_summary(spark):
     assert empty["count"] == 0 and empty["mean"] is None and empty["p50"] is None
     single = profile.score_summary(spark, scores.where(F.col("score") == 0.4)).first()
     assert single["count"] == 1 and single["std"] is None and single["p99"] == 0.4
+
+
+def test_label_join_equals_one_pass_labels(tiny):
+    _, _, parsed, catalog = tiny
+    one_pass = features.training_features(parsed, catalog, D(2014, 12, 15), D(2014, 12, 18))
+    joined = features.attach_labels(one_pass.drop("label"), features.purchase_pairs(parsed))
+    assert sorted(joined.select(*one_pass.columns).collect()) == sorted(one_pass.collect())
+
+
+def test_all_windows_give_the_date_range(tiny):
+    _, _, parsed, catalog = tiny
+    windows = features.all_window_features(parsed, catalog)
+    row = features.bounds_from_windows(windows).first()
+    assert (row["min_date"], row["max_date"]) == (D(2014, 12, 15), D(2014, 12, 18))
+    training = features.training_features(parsed, catalog, D(2014, 12, 15), D(2014, 12, 18))
+    same = windows.where(F.col("label_day").between(F.lit(D(2014, 12, 17)), F.lit(D(2014, 12, 18))))
+    assert sorted(same.collect()) == sorted(training.collect())
+
+
+def test_whole_run_fails_without_an_eligible_window(spark, scratch):
+    users, items, codes, times = zip(*LOG)
+    pq.write_table(pa.table({"user_id": users, "item_id": items, "behavior_type": pa.array(codes, pa.int32()),
+                             "time": times}), os.path.join(scratch, "behavior_log.parquet"))
+    ids, geo, cats = zip(*ITEMS)
+    pq.write_table(pa.table({"item_id": ids, "item_geohash": pa.array(geo, pa.string()), "item_category": cats}),
+                   os.path.join(scratch, "target_items.parquet"))
+    out = os.path.join(scratch, "submission")
+    with pytest.raises(ValueError):
+        recommend.recommend_with_stand_in_score(spark, scratch, out)
+    assert not os.path.exists(out)
