@@ -203,7 +203,8 @@ def daily_activity_stream(spark: SparkSession, stream: DataFrame, output: str, o
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        _write_batch(df, os.path.join(output, "daily"), batch_id)
+        # Partitioned by date too, so readers of a few days touch only those days' files.
+        _write_batch(df, os.path.join(output, "daily"), batch_id, ["date"])
         if after_batch is not None:
             after_batch(df, batch_id)
         df.unpersist()
