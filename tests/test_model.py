@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from nextbuy.config import TreeSettings
+from conftest import data_dir
+from nextbuy.config import FINAL, TreeSettings
+from nextbuy.plans import candidates, recommend
 from nextbuy.operators import model
 from nextbuy.operators.features import LABELLED_COLUMNS, MODEL_INPUTS
 
@@ -56,3 +60,16 @@ def test_windows_fit_separately(spark):
     models = model.fit_windows(one.unionByName(two), [dt.date(2014, 12, 10), dt.date(2014, 12, 11)],
                                TreeSettings(trees=3, min_rows_per_leaf=5), parallelism=2)
     assert set(models) == {dt.date(2014, 12, 10), dt.date(2014, 12, 11)}
+
+
+def test_whole_run_laws(spark, scratch):
+    """Every last-day target cart is selected; every pick is a target candidate; no pair repeats."""
+    folder = data_dir("sf0.001")
+    quick = replace(FINAL, trees=replace(FINAL.trees, trees=4, min_rows_per_leaf=5))
+    picks = recommend.recommend(spark, folder, quick, os.path.join(scratch, "out"))
+    got = {(r["user_id"], r["item_id"]) for r in picks.collect()}
+    assert len(got) == picks.count()
+    carts = {(r["user_id"], r["item_id"]) for r in candidates.last_day_cart_targets(spark, folder).collect()}
+    assert carts <= got
+    allowed = {(r["user_id"], r["item_id"]) for r in candidates.restrict_to_targets(spark, folder).collect()}
+    assert got <= allowed
