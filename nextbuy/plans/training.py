@@ -14,6 +14,7 @@ from nextbuy.operators.evaluate import best_thresholds, threshold_sweep
 from nextbuy.operators.features import LABELLED_COLUMNS
 from nextbuy.operators.profile import score_summary
 from nextbuy.plans.inputs import Inputs, published
+from nextbuy.session import reuse
 
 
 def eligible(inputs: Inputs) -> DataFrame:
@@ -128,8 +129,10 @@ def backtest(inputs: Inputs, days: list | None = None, parallelism: int | None =
     """Per eligible window: fit on its balanced rows, score all its rows, tune the threshold."""
     days = eligible_days(inputs) if days is None else days
     parallelism = parallelism or min(len(days), inputs.spark.sparkContext.defaultParallelism, 16)
-    train = balanced(inputs)
+    # Every window's fit reads its slice of the balanced rows; draw them once for all windows.
+    train = reuse(balanced(inputs).where(F.col("label_day").isin(days)))
     models = model.fit_windows(train, days, inputs.preset.trees, parallelism)
+    train.unpersist()
     windows = inputs.spark.createDataFrame([(d,) for d in days], "label_day date")
     scored = None
     for day in days:
