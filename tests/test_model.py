@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from nextbuy.config import FINAL, TreeSettings
-from nextbuy.plans import candidates, recommend
+from nextbuy.plans import candidates, recommend, training
+from nextbuy.plans.inputs import Inputs
 from nextbuy.operators import model
 from nextbuy.operators.features import LABELLED_COLUMNS, MODEL_INPUTS
 
@@ -73,3 +74,17 @@ def test_whole_run_laws(spark, scratch):
     assert carts <= got
     allowed = {(r["user_id"], r["item_id"]) for r in candidates.restrict_to_targets(spark, folder).collect()}
     assert got <= allowed
+
+
+def test_backtest_reports_every_eligible_window(spark):
+    quick = replace(FINAL, trees=replace(FINAL.trees, trees=3, min_rows_per_leaf=5))
+    inputs = Inputs(spark, data_dir("sf0.001"), quick, keep=True)
+    metrics, models = training.backtest(inputs)
+    rows = metrics.collect()
+    days = training.eligible_days(inputs)
+    assert sorted(r["label_day"] for r in rows) == days and set(models) == set(days)
+    grid = set(quick.grid.values)
+    for r in rows:
+        assert 0.0 <= r["f1"] <= 1.0
+        assert r["threshold"] in grid or (r["threshold"] == 0.5 and r["f1"] == 0.0)
+    inputs.release()
