@@ -61,7 +61,20 @@ def draw_key(seed: int, purpose: str, *cols: str) -> Column:
     return F.md5(F.concat_ws(":", *parts))
 
 
-def draw_bucket(key: Column, bits: int = 16) -> Column:
-    """Leading ``bits`` of a draw key as an integer bucket, in the same order as the key."""
-    digits = bits // 4
-    return F.conv(F.substring(key, 1, digits), 16, 10).cast("int")
+def draw_prefix(key: Column) -> Column:
+    """The leading 32 bits of a draw key as a non-negative integer, in the same order as the key."""
+    return F.conv(F.substring(key, 1, 8), 16, 10).cast("bigint")
+
+
+def draw_bucket(prefix: Column, bits: Column) -> Column:
+    """The leading ``bits`` (0 to 32) of a draw prefix: buckets in the key's order."""
+    # Dividing by a power of two is exact in double precision for 32-bit prefixes.
+    return F.floor(prefix / F.pow(F.lit(2.0), F.lit(32) - bits)).cast("bigint")
+
+
+def bucket_bits(rows: Column) -> Column:
+    """Bits that split ``rows`` rows into about ``sqrt(rows)`` buckets (4 to 24 bits).
+
+    Both the per-bucket counts and the rows of any one bucket then stay near ``sqrt(rows)``.
+    """
+    return F.greatest(F.lit(4), F.least(F.lit(24), F.ceil(F.log2(F.greatest(rows, F.lit(2))) / 2))).cast("int")

@@ -3,9 +3,9 @@
 Draws are exact (the quota, never an approximate fraction) and repeatable whatever the
 partitioning: each row gets a seeded hash of its key, and a window keeps its ``quota``
 negatives with the smallest hashes. Finding them never sorts a whole window in one task: the
-hash's leading 16 bits split every window into 65,536 buckets, a grouped count per
-(window, bucket) locates the bucket where the quota is reached, and only that one bucket,
-about ``1/65536`` of the window, is ranked row by row.
+hash's leading bits split a window of ``n`` rows into about ``sqrt(n)`` buckets, a grouped
+count per (window, bucket) locates the bucket where the quota is reached, and only that one
+bucket, about ``sqrt(n)`` rows, is ranked row by row.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.config import MIN_POSITIVES, SEED, QuotaTiers
-from nextbuy.functions.behavior import draw_bucket, draw_key
+from nextbuy.functions.behavior import bucket_bits, draw_bucket, draw_key, draw_prefix
 
 KEY = ["label_day", "user_id", "item_id"]
 
@@ -41,12 +41,16 @@ def negative_quota(windows: DataFrame, tiers: QuotaTiers) -> DataFrame:
     )
 
 
-def _ranked_prefix(rows: DataFrame, limits: DataFrame, limit_col: str, key: str, bucket: str) -> DataFrame:
+def _ranked_prefix(rows: DataFrame, limits: DataFrame, limit_col: str, size_col: str, key: str) -> DataFrame:
     """Rows whose rank by ``key`` within their label day is at most the label day's limit.
 
-    ``limits`` holds one row per label day, so it is broadcast. Only the bucket where the
-    limit falls is ranked row by row.
+    ``limits`` holds one row per label day (its limit and its row count), so it is broadcast.
+    Only the bucket where the limit falls is ranked row by row.
     """
+    bucket = "_bucket"
+    rows = rows.join(F.broadcast(limits.select("label_day", limit_col, size_col)), "label_day").withColumn(
+        bucket, draw_bucket(draw_prefix(F.col(key)), bucket_bits(F.col(size_col)))
+    ).drop(limit_col, size_col)
     counts = rows.groupBy("label_day", bucket).count()
     by_bucket = Window.partitionBy("label_day").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     whole_day = Window.partitionBy("label_day")
@@ -64,18 +68,14 @@ def _ranked_prefix(rows: DataFrame, limits: DataFrame, limit_col: str, key: str,
     edge = marked.where(F.col(bucket) == F.col("cut_bucket"))
     in_edge = Window.partitionBy("label_day").orderBy(key, "user_id", "item_id")
     edge = edge.withColumn("_rank", F.row_number().over(in_edge)).where(F.col("_rank") <= F.col("need")).drop("_rank")
-    return whole.unionByName(edge).drop("cut_bucket", "need")
+    return whole.unionByName(edge).drop("cut_bucket", "need", bucket)
 
 
 def sample_negatives(features: DataFrame, quotas: DataFrame, seed: int = SEED) -> DataFrame:
     """Exactly ``quota`` label-0 rows of each window in ``quotas``, each at most once."""
     cols = features.columns
-    negatives = (
-        features.where(F.col("label") == 0)
-        .withColumn("_key", draw_key(seed, "negatives", *KEY))
-        .withColumn("_bucket", draw_bucket(F.col("_key")))
-    )
-    chosen = _ranked_prefix(negatives, quotas.select("label_day", "quota"), "quota", "_key", "_bucket")
+    negatives = features.where(F.col("label") == 0).withColumn("_key", draw_key(seed, "negatives", *KEY))
+    chosen = _ranked_prefix(negatives, quotas, "quota", "neg_cnt", "_key")
     return chosen.select(*cols)
 
 
@@ -93,7 +93,13 @@ def shuffle_rows(train: DataFrame, seed: int = SEED) -> DataFrame:
     The position is the row's rank by a seeded hash: bucket counts give each bucket's offset
     and the rows of one bucket are ranked among themselves, so no window is sorted in one task.
     """
-    keyed = train.withColumn("_key", draw_key(seed, "order", *KEY)).withColumn("_bucket", draw_bucket(F.col("_key")))
+    sizes = train.groupBy("label_day").agg(F.count("*").alias("_rows"))
+    keyed = (
+        train.withColumn("_key", draw_key(seed, "order", *KEY))
+        .join(F.broadcast(sizes), "label_day")
+        .withColumn("_bucket", draw_bucket(draw_prefix(F.col("_key")), bucket_bits(F.col("_rows"))))
+        .drop("_rows")
+    )
     counts = keyed.groupBy("label_day", "_bucket").count()
     before = Window.partitionBy("label_day").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("label_day", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))

@@ -43,7 +43,7 @@ def test_negative_draw_is_exact_and_repeatable(spark):
 
 def test_draw_takes_every_negative_when_the_quota_allows(spark):
     feats = _labelled(spark, n_days=1, per_day=60, seed=3)
-    quotas = spark.createDataFrame([(D(2014, 12, 1), 10**6)], "label_day date, quota bigint")
+    quotas = spark.createDataFrame([(D(2014, 12, 1), 10**6, 52)], "label_day date, quota bigint, neg_cnt bigint")
     drawn = sampling.sample_negatives(feats, quotas, 42)
     assert drawn.count() == feats.where(F.col("label") == 0).count()
 
