@@ -45,7 +45,7 @@ def _ranked_prefix(rows: DataFrame, limits: DataFrame, limit_col: str, size_col:
     """Rows whose rank by ``key`` within their label day is at most the label day's limit.
 
     ``limits`` holds one row per label day (its limit and its row count), so it is broadcast.
-    Only the bucket where the limit falls is ranked row by row.
+    Rows past the bucket where the limit falls are dropped before anything is ranked.
     """
     bucket = "_bucket"
     rows = rows.join(F.broadcast(limits.select("label_day", limit_col, size_col)), "label_day").withColumn(
@@ -63,12 +63,12 @@ def _ranked_prefix(rows: DataFrame, limits: DataFrame, limit_col: str, size_col:
         .where((F.col("before") < F.col("_limit")) & (F.col("before") + F.col("count") >= F.col("_limit")))
         .select("label_day", F.col(bucket).alias("cut_bucket"), (F.col("_limit") - F.col("before")).alias("need"))
     )
-    marked = rows.join(F.broadcast(cuts), "label_day")
-    whole = marked.where(F.col(bucket) < F.col("cut_bucket"))
-    edge = marked.where(F.col(bucket) == F.col("cut_bucket"))
-    in_edge = Window.partitionBy("label_day").orderBy(key, "user_id", "item_id")
-    edge = edge.withColumn("_rank", F.row_number().over(in_edge)).where(F.col("_rank") <= F.col("need")).drop("_rank")
-    return whole.unionByName(edge).drop("cut_bucket", "need", bucket)
+    # Only rows up to the cut bucket (about the limit) go on; each bucket is ranked on its own.
+    kept = rows.join(F.broadcast(cuts), "label_day").where(F.col(bucket) <= F.col("cut_bucket"))
+    in_bucket = Window.partitionBy("label_day", bucket).orderBy(key, "user_id", "item_id")
+    ranked = kept.withColumn("_rank", F.row_number().over(in_bucket))
+    chosen = ranked.where((F.col(bucket) < F.col("cut_bucket")) | (F.col("_rank") <= F.col("need")))
+    return chosen.drop("cut_bucket", "need", bucket, "_rank")
 
 
 def sample_negatives(features: DataFrame, quotas: DataFrame, seed: int = SEED) -> DataFrame:

@@ -80,13 +80,14 @@ def balanced_training_set_variant(spark: SparkSession, tables: str) -> DataFrame
 def shuffle_training_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The balanced rows with a seeded permutation position per window."""
     inputs = Inputs(spark, tables, FINAL, keep=True)
-    ordered = sampling.shuffle_rows(balanced(inputs), inputs.preset.seed)
+    # The draw is read for the window sizes, the bucket offsets and the rows themselves.
+    ordered = sampling.shuffle_rows(reuse(balanced(inputs)), inputs.preset.seed)
     return published(ordered.select(*LABELLED_COLUMNS, "position"))
 
 
 def class_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Balanced class weight of every training row, counted per window after sampling."""
-    weighted = sampling.class_weights(balanced(Inputs(spark, tables, FINAL, keep=True)))
+    weighted = sampling.class_weights(reuse(balanced(Inputs(spark, tables, FINAL, keep=True))))
     return published(weighted.select("label_day", "user_id", "item_id", "label", "weight"))
 
 
