@@ -14,7 +14,7 @@ from nextbuy.operators.evaluate import best_thresholds, threshold_sweep
 from nextbuy.operators.features import LABELLED_COLUMNS
 from nextbuy.operators.profile import score_summary
 from nextbuy.plans.inputs import Inputs, published
-from nextbuy.session import reuse
+from nextbuy.session import reuse, run_folder
 
 
 def eligible(inputs: Inputs) -> DataFrame:
@@ -98,15 +98,20 @@ def fit_latest(inputs: Inputs):
     return day, model.fit_window(train, inputs.preset.trees)
 
 
-def train_purchase_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit the last eligible window's model; returns the fitted model's summary per tree."""
+def train_purchase_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Fit the last eligible window's model and save it; returns one row per tree.
+
+    Each row names the window, the tree, its weight in the ensemble and its node count, with
+    the model's feature importances (in the order of the ten inputs) and where it was saved.
+    """
     inputs = Inputs(spark, tables, FINAL, keep=True)
     day, fitted = fit_latest(inputs)
-    rows = [(day, i, float(w)) for i, w in enumerate(fitted.treeWeights)]
-    trees = spark.createDataFrame(rows, "label_day date, tree int, tree_weight double")
-    return trees.withColumn("total_nodes", F.lit(fitted.totalNumNodes)).withColumn(
-        "feature_importance", F.array(*[F.lit(float(x)) for x in fitted.featureImportances.toArray()])
-    )
+    path = output or run_folder(spark, "purchase-model")
+    fitted.write().overwrite().save(path)
+    rows = [(day, i, float(w), t.numNodes) for i, (w, t) in enumerate(zip(fitted.treeWeights, fitted.trees))]
+    trees = spark.createDataFrame(rows, "label_day date, tree int, tree_weight double, nodes int")
+    importance = F.array(*[F.lit(float(x)) for x in fitted.featureImportances.toArray()])
+    return trees.withColumn("feature_importance", importance).withColumn("model_path", F.lit(path))
 
 
 def scored_candidates(inputs: Inputs) -> DataFrame:

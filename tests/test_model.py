@@ -7,6 +7,7 @@ import os
 import random
 from dataclasses import replace
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -88,3 +89,14 @@ def test_backtest_reports_every_eligible_window(spark):
         assert 0.0 <= r["f1"] <= 1.0
         assert r["threshold"] in grid or (r["threshold"] == 0.5 and r["f1"] == 0.0)
     inputs.release()
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, scratch):
+    rows = _rows(spark, 200, 9)
+    fitted = model.fit_window(rows, TreeSettings(trees=3, min_rows_per_leaf=5))
+    path = os.path.join(scratch, "model")
+    fitted.write().save(path)
+    again = GBTClassificationModel.load(path)
+    a = sorted(r["score"] for r in model.score_rows(fitted, rows).collect())
+    b = sorted(r["score"] for r in model.score_rows(again, rows).collect())
+    assert a == b
