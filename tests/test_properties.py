@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from nextbuy.operators import profile, sampling
+from nextbuy.operators import clean, features, profile, sampling
 
 D = dt.date
 
@@ -107,3 +107,62 @@ def test_order_statistics_with_one_hot_value(spark, buckets):
     got = profile.order_statistics(df, ranks, 0.0, max(values), buckets=buckets, direct_rows=10)
     ordered = sorted(values)
     assert got == {r: ordered[r] for r in ranks}
+
+
+# Made-up logs: a few users and items over five days, any behaviour code, duplicates allowed.
+EVENTS = st.lists(
+    st.tuples(
+        st.integers(1, 3),
+        st.integers(1, 3),
+        st.sampled_from([1, 2, 3, 4, 4, 0, 9]),
+        st.integers(0, 4),
+        st.integers(0, 23),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def _brute_force_features(events, window_days=2):
+    """Per label day and pair, the window's counts and label, by direct enumeration."""
+    base = D(2014, 12, 10)
+    dates = [base + dt.timedelta(days=d) for _, _, _, d, _ in events]
+    lo, hi = min(dates), max(dates)
+    out = {}
+    day = lo + dt.timedelta(days=window_days)
+    while day <= hi:
+        for u, i, code, d, h in events:
+            date = base + dt.timedelta(days=d)
+            if day - dt.timedelta(days=window_days) <= date <= day - dt.timedelta(days=1):
+                row = out.setdefault((day, u, i), {"counts": [0, 0, 0, 0], "last": [0, 0, 0], "label": 0, "latest": None})
+                if 1 <= code <= 4:
+                    row["counts"][code - 1] += 1
+                if date == day - dt.timedelta(days=1) and code in (1, 3, 4):
+                    row["last"][{1: 0, 3: 1, 4: 2}[code]] += 1
+                ts = dt.datetime.combine(date, dt.time(h))
+                row["latest"] = ts if row["latest"] is None else max(row["latest"], ts)
+        for u, i, code, d, h in events:
+            if code == 4 and base + dt.timedelta(days=d) == day and (day, u, i) in out:
+                out[(day, u, i)]["label"] = 1
+        day += dt.timedelta(days=1)
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(EVENTS)
+def test_one_pass_features_equal_brute_force(spark, events):
+    rows = [(u, i, c, f"2014-12-{10 + d:02d} {h:02d}") for u, i, c, d, h in events]
+    log = spark.createDataFrame(rows, "user_id bigint, item_id bigint, behavior_type int, time string")
+    parsed = clean.parsed_log(log)
+    catalog = spark.createDataFrame([(1, 5)], "item_id bigint, item_category bigint")
+    lo, hi = clean.log_bounds(parsed)
+    got = features.training_features(parsed, catalog, lo, hi).collect()
+    want = _brute_force_features(events)
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r["label_day"], r["user_id"], r["item_id"])]
+        assert [r["view_cnt"], r["fav_cnt"], r["cart_cnt"], r["buy_cnt"]] == w["counts"]
+        assert [r["last_day_view_cnt"], r["last_day_cart_cnt"], r["last_day_buy_cnt"]] == w["last"]
+        assert r["label"] == w["label"] and r["last_time"] == w["latest"]
+        assert r["item_category"] == (5 if r["item_id"] == 1 else -1)
+        assert 0 < r["hours_to_pred"] <= 48
