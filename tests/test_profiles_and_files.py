@@ -76,6 +76,10 @@ def test_submission_replaces_earlier_output(spark, scratch):
     assert [tuple(r) for r in read_submission(spark, path).collect()] == [("3", "30")]
     lines = [ln for f in os.listdir(path) if f.endswith(".csv") for ln in open(os.path.join(path, f)).read().splitlines()]
     assert lines[0] == "user_id,item_id" and "3,30" in lines
+    write_submission(first.unionByName(second), path, single_file=True)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) == 1
+    assert sorted(open(os.path.join(path, files[0])).read().splitlines()) == ["1,10", "2,20", "3,30", "user_id,item_id"]
 
 
 def test_csv_inputs_are_read_by_header_name(spark, scratch):
