@@ -48,3 +48,30 @@ def selection_counts(scored: DataFrame, threshold: float, catalog: DataFrame) ->
         F.count_if(rescue).alias("rescue_cnt"),
         F.count_if((model | rescue) & F.col("_target").isNotNull()).alias("final_cnt"),
     )
+
+
+def submission_f1(picks: DataFrame, bought: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of picked pairs against the pairs actually bought.
+
+    Both inputs hold distinct pairs. One grouped pass over their union counts the hits, so
+    neither side is joined to the other.
+    """
+    tagged = picks.select(*PAIR, F.lit(1).alias("_picked"), F.lit(0).alias("_bought")).unionByName(
+        bought.select(*PAIR, F.lit(0).alias("_picked"), F.lit(1).alias("_bought"))
+    )
+    per_pair = tagged.groupBy(*PAIR).agg(F.max("_picked").alias("p"), F.max("_bought").alias("b"))
+    counts = per_pair.agg(
+        F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("picked"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bought"),
+        F.count_if((F.col("p") == 1) & (F.col("b") == 1)).alias("hits"),
+    )
+    return counts.select(
+        "picked",
+        "bought",
+        "hits",
+        F.when(F.col("picked") > 0, F.col("hits") / F.col("picked")).alias("precision"),
+        F.when(F.col("bought") > 0, F.col("hits") / F.col("bought")).alias("recall"),
+        F.when(F.col("picked") + F.col("bought") > 0, F.lit(2.0) * F.col("hits") / (F.col("picked") + F.col("bought")))
+        .otherwise(F.lit(0.0))
+        .alias("f1"),
+    )

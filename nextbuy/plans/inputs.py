@@ -23,11 +23,19 @@ def published(df: DataFrame) -> DataFrame:
 class Inputs:
     """Tables of one folder (``behavior_log``, ``target_items``, ``score_file``) and what derives from them."""
 
-    def __init__(self, spark: SparkSession, folder: str, preset: Preset = FINAL, keep: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        preset: Preset = FINAL,
+        keep: bool = False,
+        before: dt.date | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.preset = preset
         self.keep = keep
+        self.before = before
 
     @cached_property
     def log(self) -> DataFrame:
@@ -47,8 +55,12 @@ class Inputs:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Readable log rows with time and date, ids in their stored type, no category."""
-        return clean.parsed_log(self.log)
+        """Readable log rows with time and date, ids in their stored type, no category.
+
+        With ``before``, only the rows dated before that day: the log as it stood then.
+        """
+        parsed = clean.parsed_log(self.log)
+        return parsed if self.before is None else parsed.where(F.col("date") < F.lit(self.before))
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -13,8 +13,9 @@ fits every window to report the per-window metrics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nextbuy.config import FINAL, VARIANT, Preset
+from nextbuy.config import BUY, FINAL, VARIANT, Preset
 from nextbuy.operators import evaluate, model, selection
 from nextbuy.plans import training, tuning
 from nextbuy.plans.inputs import Inputs
@@ -66,3 +67,22 @@ def recommend_with_stand_in_score_variant(spark: SparkSession, tables: str, outp
     """The whole variant run with the stand-in score: windows from 2014-12-01, coarse grid,
     score-only candidates."""
     return recommend_stand_in(spark, tables, VARIANT, output)
+
+
+def holdout_next_day_f1(spark: SparkSession, tables: str, preset: Preset = FINAL) -> DataFrame:
+    """Out-of-sample check of the stand-in recommender on the log's last day.
+
+    The whole stand-in run is repeated on the log without its last day, and its picks are
+    scored against the target pairs actually bought on that day: the F1 a submission for that
+    day would have earned. The per-window F1 of the tuning step is in-sample; this is not.
+    """
+    last = Inputs(spark, tables, preset).max_date
+    past = Inputs(spark, tables, preset, keep=True, before=last)
+    picks = tuning.selected_pairs(past)
+    now = Inputs(spark, tables, preset)
+    bought = now.parsed.where((F.col("date") == F.lit(last)) & (F.col("behavior_type") == BUY))
+    bought = selection.restrict_to_targets(bought.select("user_id", "item_id").distinct(), now.items)
+    row = selection.submission_f1(picks, bought).first()
+    past.release()
+    schema = "label_day date, picked bigint, bought bigint, hits bigint, precision double, recall double, f1 double"
+    return spark.createDataFrame([(last, *row)], schema)

@@ -2,7 +2,9 @@
 
 Every ``NAME.sql`` file here is one statement over the tables ``behavior_log``, ``target_items``
 and ``score_file``. A token ``@fragment`` stands for the statement of ``fragment.sql`` as a
-sub-query, so shared definitions such as the readable log are written once. The statements are
+sub-query, so shared definitions such as the readable log are written once; a token
+``@fragment{inner=other}`` expands ``fragment`` with ``other`` in place of every ``inner``
+inside it (to run a chain of fragments on a restricted log, say). The statements are
 plain, brute-force definitions (window days joined to their rows, a cross product of thresholds
 and rows), independent of how the Spark jobs compute the same results, and serve as checks.
 """
@@ -14,7 +16,7 @@ from functools import cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_TOKEN = re.compile(r"@([a-z_]+)")
+_TOKEN = re.compile(r"@([a-z_]+)(?:\{([a-z_]+)=([a-z_]+)\})?")
 
 # Shared sub-queries; every other file is the statement of the job of that name.
 FRAGMENTS = (
@@ -37,14 +39,28 @@ FRAGMENTS = (
     "last_day_carts",
     "hourly_counts",
     "daily_activity",
+    "readable_log_before_last_day",
+    "last_day_target_purchases",
 )
 
 
 @cache
-def statement(name: str) -> str:
-    """The full statement of ``name``, with every fragment expanded."""
+def statement(name: str, swaps: tuple[tuple[str, str], ...] = ()) -> str:
+    """The full statement of ``name``, with every fragment expanded (and ``swaps`` applied)."""
     text = (_HERE / f"{name}.sql").read_text()
-    return _TOKEN.sub(lambda m: "(\n" + statement(m.group(1)) + "\n)", text)
+
+    def expand(m: re.Match) -> str:
+        name, table = m.group(1), dict(swaps)
+        more = dict(table)
+        if name in table:
+            # The stand-in is expanded without its own swap, so it may build on the original.
+            more.pop(name)
+            name = table[name]
+        if m.group(2):
+            more[m.group(2)] = m.group(3)
+        return "(\n" + statement(name, tuple(sorted(more.items()))) + "\n)"
+
+    return _TOKEN.sub(expand, text)
 
 
 def job_names() -> list[str]:

@@ -250,3 +250,13 @@ def test_whole_run_fails_without_an_eligible_window(spark, scratch):
     with pytest.raises(ValueError):
         recommend.recommend_with_stand_in_score(spark, scratch, out)
     assert not os.path.exists(out)
+
+
+def test_submission_f1(spark):
+    picks = spark.createDataFrame([("u1", "a"), ("u2", "a"), ("u3", "b")], "user_id string, item_id string")
+    bought = spark.createDataFrame([("u1", "a"), ("u4", "c")], "user_id string, item_id string")
+    row = selection.submission_f1(picks, bought).first()
+    assert (row["picked"], row["bought"], row["hits"]) == (3, 2, 1)
+    assert close(row["precision"], 1 / 3) and close(row["recall"], 0.5) and close(row["f1"], 0.4)
+    none = selection.submission_f1(picks.where(F.lit(False)), bought.where(F.lit(False))).first()
+    assert (none["picked"], none["hits"], none["precision"], none["f1"]) == (0, 0, None, 0.0)
