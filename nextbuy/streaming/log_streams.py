@@ -31,7 +31,7 @@ from nextbuy.functions.times import readable_hour
 from nextbuy.operators import clean
 from nextbuy.operators.features import LABELLED_COLUMNS, features_from_daily
 from nextbuy.operators.profile import hourly_counts
-from nextbuy.session import run_folder
+from nextbuy.session import reuse, run_folder
 from nextbuy.sources.tables import load_items
 
 LOG_SCHEMA = T.StructType(
@@ -100,7 +100,8 @@ def latest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
 
 def ingest_log(spark: SparkSession, stream: DataFrame, items: DataFrame, output: str, once: bool = True) -> StreamingQuery:
     """Clean each arriving row into ``output/clean``; unreadable rows go to ``output/quarantine``."""
-    catalog = clean.target_catalog(items)
+    # The catalog is fixed for the stream's life: build it once, not once per micro-batch.
+    catalog = reuse(clean.target_catalog(items))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -249,7 +250,7 @@ def streaming_purchase_pairs(spark: SparkSession, tables: str, output: str | Non
 def cart_targets_stream(spark: SparkSession, stream: DataFrame, items: DataFrame, output: str,
                         once: bool = True) -> StreamingQuery:
     """Keep ``output/listing`` equal to the target pairs carted on the latest day seen."""
-    targets = items.select("item_id").distinct()
+    targets = reuse(items.select("item_id").distinct())
     parsed = stream.select("user_id", "item_id", "behavior_type", readable_hour(F.col("time")).alias("time")).where(
         F.col("time").isNotNull()
     ).withColumn("date", F.to_date("time"))
@@ -288,7 +289,7 @@ def window_features_stream(spark: SparkSession, stream: DataFrame, items: DataFr
     days of its rows and the ``W`` days after each) are rebuilt from the daily table and
     written under the batch id; the latest batch of a label day holds its current rows.
     """
-    catalog = clean.target_catalog(items)
+    catalog = reuse(clean.target_catalog(items))
 
     def after(changed: DataFrame, batch_id: int) -> None:
         dates = [r["date"] for r in changed.select("date").distinct().collect()]
