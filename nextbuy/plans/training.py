@@ -134,7 +134,8 @@ def model_score_summary(spark: SparkSession, tables: str) -> DataFrame:
 def backtest(inputs: Inputs, days: list | None = None, parallelism: int | None = None) -> tuple[DataFrame, dict]:
     """Per eligible window: fit on its balanced rows, score all its rows, tune the threshold."""
     days = eligible_days(inputs) if days is None else days
-    parallelism = parallelism or min(len(days), inputs.spark.sparkContext.defaultParallelism, 16)
+    # Small fits wait on job scheduling more than on cores, so twice the cores keeps them busy.
+    parallelism = parallelism or min(len(days), 2 * inputs.spark.sparkContext.defaultParallelism, 32)
     # Every window's fit reads its slice of the balanced rows; draw them once for all windows.
     train = reuse(balanced(inputs).where(F.col("label_day").isin(days)))
     models = model.fit_windows(train, days, inputs.preset.trees, parallelism)
