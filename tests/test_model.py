@@ -7,11 +7,12 @@ import os
 import random
 from dataclasses import replace
 
+import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from nextbuy.config import FINAL, TreeSettings
+from nextbuy.config import FINAL, VARIANT, TreeSettings
 from nextbuy.plans import candidates, recommend, training
 from nextbuy.plans.inputs import Inputs
 from nextbuy.operators import model
@@ -77,8 +78,9 @@ def test_whole_run_laws(spark, scratch):
     assert got <= allowed
 
 
-def test_backtest_reports_every_eligible_window(spark):
-    quick = replace(FINAL, trees=replace(FINAL.trees, trees=3, min_rows_per_leaf=5))
+@pytest.mark.parametrize("preset", [FINAL, VARIANT], ids=["final", "variant"])
+def test_backtest_reports_every_eligible_window(spark, preset):
+    quick = replace(preset, trees=replace(preset.trees, trees=3, min_rows_per_leaf=5))
     inputs = Inputs(spark, data_dir("sf0.001"), quick, keep=True)
     metrics, models = training.backtest(inputs)
     rows = metrics.collect()
