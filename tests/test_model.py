@@ -65,10 +65,11 @@ def test_windows_fit_separately(spark):
     assert set(models) == {dt.date(2014, 12, 10), dt.date(2014, 12, 11)}
 
 
-def test_whole_run_laws(spark, scratch):
+@pytest.mark.parametrize("tables, preset", [("sf0.001", FINAL), ("odd", FINAL), ("sf0.001", VARIANT)])
+def test_whole_run_laws(spark, scratch, tables, preset):
     """Every last-day target cart is selected; every pick is a target candidate; no pair repeats."""
-    folder = data_dir("sf0.001")
-    quick = replace(FINAL, trees=replace(FINAL.trees, trees=4, min_rows_per_leaf=5))
+    folder = data_dir(tables)
+    quick = replace(preset, trees=replace(preset.trees, trees=4, min_rows_per_leaf=5))
     picks = recommend.recommend(spark, folder, quick, os.path.join(scratch, "out"))
     got = {(r["user_id"], r["item_id"]) for r in picks.collect()}
     assert len(got) == picks.count()
