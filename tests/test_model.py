@@ -20,6 +20,7 @@ from nextbuy.operators.features import LABELLED_COLUMNS, MODEL_INPUTS
 
 
 def _rows(spark, n=400, seed=5):
+    """Made-up feature rows in which carted pairs mostly buy: a signal the model must find."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):

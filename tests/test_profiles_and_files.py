@@ -33,6 +33,8 @@ def _log_folder(folder, times):
     return folder
 
 
+# Made-up hour texts: valid ones, one-digit hours and missing markers; the tests add
+# deliberately malformed values to them.
 GOOD = ["2014-12-18 09", "2014-12-18 9", "2014-12-18 23", "2014-12-01 00", "2014-12-01 00", None, "", "NaN", "N/A"]
 
 
@@ -83,6 +85,7 @@ def test_submission_replaces_earlier_output(spark, scratch):
 
 
 def test_csv_inputs_are_read_by_header_name(spark, scratch):
+    # A made-up one-row log with its columns out of order and an extra column.
     path = os.path.join(scratch, "log.csv")
     with open(path, "w") as f:
         f.write("time,extra,behavior_type,item_id,user_id\n2014-12-18 09,x,3,11,5\n")

@@ -17,6 +17,7 @@ D = dt.date
 
 
 def _labelled(spark, n_days=3, per_day=400, seed=7):
+    """Made-up labelled rows: about one positive in ten per day."""
     rng = random.Random(seed)
     rows = []
     for d in range(n_days):
