@@ -28,14 +28,19 @@ def restrict_to_targets(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(items.select("item_id"), "item_id", "left_semi")
 
 
-def hybrid_select(scored: DataFrame, threshold: float, items: DataFrame) -> DataFrame:
-    """Pairs with ``score >= threshold`` or a last-day cart, whose item is a target.
+def score_or_cart(scored: DataFrame, threshold: float) -> DataFrame:
+    """Pairs with ``score >= threshold`` or a last-day cart.
 
     The candidates of one prediction window hold each pair once, so the OR filter yields
     distinct pairs without a separate de-duplication shuffle.
     """
     chosen = scored.where((F.col("score") >= F.lit(float(threshold))) | (F.col("last_day_cart_cnt") > 0))
-    return restrict_to_targets(chosen, items).select(*PAIR)
+    return chosen.select(*PAIR)
+
+
+def hybrid_select(scored: DataFrame, threshold: float, items: DataFrame) -> DataFrame:
+    """Pairs with ``score >= threshold`` or a last-day cart, whose item is a target."""
+    return restrict_to_targets(score_or_cart(scored, threshold), items).select(*PAIR)
 
 
 def selection_counts(scored: DataFrame, threshold: float, catalog: DataFrame) -> DataFrame:

@@ -30,8 +30,9 @@ def recommend(spark: SparkSession, tables: str, preset: Preset, output: str | No
     used = days[-preset.trailing_windows :]
     metrics, models = training.backtest(inputs, used, parallelism=len(used))
     threshold = evaluate.trailing_threshold(metrics, preset.trailing_windows).first()["threshold"]
-    scored = model.score_rows(models[used[-1]], inputs.candidates)
-    pairs = selection.hybrid_select(scored, float(threshold), inputs.items)
+    # Only target items can be recommended, so only their candidates are scored.
+    targets = selection.restrict_to_targets(inputs.candidates, inputs.items)
+    pairs = selection.score_or_cart(model.score_rows(models[used[-1]], targets), float(threshold))
     path = output or run_folder(spark, f"recommend-{preset.name}")
     write_submission(pairs, path)
     inputs.release()
