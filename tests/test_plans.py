@@ -8,7 +8,7 @@ import io
 import pytest
 
 from conftest import data_dir
-from nextbuy.plans import candidates, cleaning, tuning, windows
+from nextbuy.plans import candidates, cleaning, training, tuning, windows
 from nextbuy.plans.inputs import Inputs
 
 
@@ -47,3 +47,8 @@ def test_no_python_in_the_hot_path(spark, job):
     text = plan(job(spark, data_dir("sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in text
+
+
+@pytest.mark.parametrize("job", [training.sample_negatives, training.shuffle_training_rows, windows.daily_pair_activity])
+def test_no_single_partition_step(spark, job):
+    assert "SinglePartition" not in plan(job(spark, data_dir("sf0.001")))
