@@ -21,7 +21,7 @@ UNKNOWN_CATEGORY = -1
 def normalize_types(log: DataFrame) -> DataFrame:
     """Identifiers as decimal text and the behaviour code as an integer; a null code fails."""
     code = F.col("behavior_type").cast("int")
-    return log.select(
+    typed = log.select(
         as_text("user_id").alias("user_id"),
         as_text("item_id").alias("item_id"),
         F.when(code.isNull(), F.raise_error(F.lit("null behavior_type in the log")).cast("int"))
@@ -31,6 +31,8 @@ def normalize_types(log: DataFrame) -> DataFrame:
         "item_category",
         "time",
     )
+    # Keeps every row but makes every code be checked, even under a bare count.
+    return typed.where(F.col("behavior_type").isNull() | F.col("behavior_type").isNotNull())
 
 
 def parse_times(log: DataFrame, strict: bool = False) -> DataFrame:

@@ -93,3 +93,14 @@ def test_csv_inputs_are_read_by_header_name(spark, scratch):
     assert (row["user_id"], row["item_id"], row["behavior_type"], row["time"]) == (5, 11, 3, "2014-12-18 09")
     assert row["user_geohash"] is None
     assert read_behavior_log(spark, path, fmt="csv").where(F.col("user_id") == 5).count() == 1
+
+
+def test_null_behaviour_code_fails_even_when_counting(spark):
+    # Made-up rows, the second with a missing behaviour code.
+    df = spark.createDataFrame(
+        [(1, 2, 1, None, 3, "2014-12-18 09"), (1, 2, None, None, 3, "2014-12-18 09")],
+        "user_id bigint, item_id bigint, behavior_type int, user_geohash string, item_category bigint, time string",
+    )
+    with pytest.raises(PySparkException):
+        clean.normalize_types(df).count()
+    assert clean.normalize_types(df.where("behavior_type is not null")).count() == 1
