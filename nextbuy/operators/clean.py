@@ -49,13 +49,24 @@ def parse_times(log: DataFrame, strict: bool = False) -> DataFrame:
     return log.withColumn("time", readable_hour(F.col("time"))).where(F.col("time").isNotNull())
 
 
-def parsed_log(log: DataFrame) -> DataFrame:
-    """Readable rows with the parsed hour and its calendar date; ids keep their type."""
-    return (
-        log.select("user_id", "item_id", "behavior_type", readable_hour(F.col("time")).alias("time"))
+def parsed_log(log: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Readable rows with the parsed hour and its calendar date; ids keep their type.
+
+    With ``first`` and ``last``, only rows dated in that range. Every readable time of those
+    days lies between the texts ``first 00`` and ``last 23``, so that text range is also put on
+    the raw column, where the Parquet scan can use it to skip row groups of other days.
+    """
+    rows = log
+    if first is not None:
+        rows = rows.where(F.col("time").between(F.lit(f"{first.isoformat()} 00"), F.lit(f"{last.isoformat()} 23")))
+    parsed = (
+        rows.select("user_id", "item_id", "behavior_type", readable_hour(F.col("time")).alias("time"))
         .where(F.col("time").isNotNull())
         .withColumn("date", F.to_date("time"))
     )
+    if first is not None:
+        parsed = parsed.where(F.col("date").between(F.lit(first), F.lit(last)))
+    return parsed
 
 
 def rejected_rows(log: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ class Inputs:
         parsed = clean.parsed_log(self.log)
         return parsed if self.before is None else parsed.where(F.col("date") < F.lit(self.before))
 
+    def parsed_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Readable rows dated ``first`` to ``last``, read without scanning other days' row groups."""
+        parsed = clean.parsed_log(self.log, first, last)
+        return parsed if self.before is None else parsed.where(F.col("date") < F.lit(self.before))
+
     @cached_property
     def clean(self) -> DataFrame:
         return clean.attach_category(self.parsed, self.catalog).select(
@@ -112,8 +117,10 @@ class Inputs:
         if self.keep:
             day = self.max_date + dt.timedelta(days=1)
             return self.windows.where(F.col("label_day") == F.lit(day)).drop("label")
+        first = self.max_date - dt.timedelta(days=self.preset.window_days - 1)
         return features.prediction_features(
-            self.parsed, self.catalog, self.max_date, self.preset.window_days, self.preset.weights
+            self.parsed_between(first, self.max_date), self.catalog, self.max_date, self.preset.window_days,
+            self.preset.weights,
         )
 
     @cached_property

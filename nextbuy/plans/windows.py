@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import VARIANT, WINDOW_DAYS
 from nextbuy.operators import features as feat
+from nextbuy.operators.clean import attach_category
 from nextbuy.operators.model import feature_vectors as vectors
 from nextbuy.plans.inputs import Inputs, published
 
@@ -30,7 +31,9 @@ def build_window_features(
 ) -> DataFrame:
     """Features of one window from its start date; unlabelled candidates when past the log."""
     inputs = Inputs(spark, tables)
-    rows = feat.build_window(inputs.parsed, inputs.catalog, start, inputs.max_date, window_days)
+    # The window's days and its label day: the only rows this window reads.
+    days = inputs.parsed_between(start, start + dt.timedelta(days=window_days))
+    rows = feat.build_window(days, inputs.catalog, start, inputs.max_date, window_days)
     return published(rows.select(*feat.LABELLED_COLUMNS))
 
 
@@ -54,7 +57,9 @@ def window_slice(spark: SparkSession, tables: str, start: dt.date | None = None)
     """Clean rows of one window (default: the prediction window) with its label day."""
     inputs = Inputs(spark, tables)
     start = _prediction_start(inputs) if start is None else start
-    return published(feat.slice_window(inputs.clean, start, WINDOW_DAYS))
+    days = inputs.parsed_between(start, start + dt.timedelta(days=WINDOW_DAYS - 1))
+    cleaned = attach_category(days, inputs.catalog).select(*inputs.clean.columns)
+    return published(feat.slice_window(cleaned, start, WINDOW_DAYS))
 
 
 def behavior_flags(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,7 +76,8 @@ def last_day_flags(spark: SparkSession, tables: str, start: dt.date | None = Non
     """Rows of one window (default: the prediction window) with last-day view, cart, buy flags."""
     inputs = Inputs(spark, tables)
     start = _prediction_start(inputs) if start is None else start
-    return published(feat.last_day_flags(feat.slice_window(inputs.parsed, start, WINDOW_DAYS)))
+    days = inputs.parsed_between(start, start + dt.timedelta(days=WINDOW_DAYS - 1))
+    return published(feat.last_day_flags(feat.slice_window(days, start, WINDOW_DAYS)))
 
 
 def daily_pair_activity(spark: SparkSession, tables: str) -> DataFrame:

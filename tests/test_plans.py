@@ -52,3 +52,9 @@ def test_no_python_in_the_hot_path(spark, job):
 @pytest.mark.parametrize("job", [training.sample_negatives, training.shuffle_training_rows, windows.daily_pair_activity])
 def test_no_single_partition_step(spark, job):
     assert "SinglePartition" not in plan(job(spark, data_dir("sf0.001")))
+
+
+def test_few_day_jobs_push_a_time_range_to_the_scan(spark):
+    for job in (windows.prediction_window_features, windows.build_window_features, windows.window_slice):
+        text = plan(job(spark, data_dir("sf0.001")))
+        assert "GreaterThanOrEqual(time," in text and "LessThanOrEqual(time," in text
