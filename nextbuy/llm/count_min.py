@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from nextbuy.llm.words import mix
 
 SPAN_BITS = 16
-BUFFERED_KEYS = 1 << 21
+BUFFERED_KEYS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,15 @@ class Shape:
         return (mix(keys, 100 + row) >> np.uint64(64 - self.bits)).astype(np.int64) + (row << self.bits)
 
 
+def _packed(places: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """The counts of the cells in ``places``, or of all cells where that is shorter."""
+    if len(places) * (2 + counts.itemsize) < 2**SPAN_BITS * counts.itemsize:
+        return places.tobytes(), counts.tobytes()
+    cells = np.zeros(2**SPAN_BITS, counts.dtype)
+    cells[places] = counts
+    return b"", cells.tobytes()
+
+
 def _task_counts(keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], shape: Shape):
     def flush(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         keys = np.concatenate(held)
@@ -43,11 +52,11 @@ def _task_counts(keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], shap
             spans, first = np.unique(cells >> SPAN_BITS, return_index=True)
             edges = np.append(first, len(cells))
             places = (cells & (2**SPAN_BITS - 1)).astype(np.uint16)
-            pairs = list(zip(edges[:-1], edges[1:]))
+            packed = [_packed(places[a:b], counts[a:b]) for a, b in zip(edges[:-1], edges[1:])]
             yield pa.record_batch({
                 "span": pa.array(spans, pa.int64()),
-                "places": pa.array([places[a:b].tobytes() for a, b in pairs], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for a, b in pairs], pa.binary()),
+                "places": pa.array([x[0] for x in packed], pa.binary()),
+                "counts": pa.array([x[1] for x in packed], pa.binary()),
             })
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +80,7 @@ def _add_up(shape: Shape, at_least: int | None):
         for batch in batches:
             for span, places, counts in zip(batch["span"].to_pylist(), batch["places"], batch["counts"]):
                 cells = total.setdefault(span, np.zeros(2**SPAN_BITS, shape.count_type))
-                at = np.frombuffer(places.as_buffer(), np.uint16)
+                at = np.frombuffer(places.as_buffer(), np.uint16) if places.as_buffer().size else slice(None)
                 more = np.frombuffer(counts.as_buffer(), shape.count_type)
                 cells[at] += np.minimum(more, shape.most - cells[at])
         for span, cells in total.items():

@@ -3,13 +3,14 @@
 An exact similarity join with prefix filters under several global token orders. Two sets can only
 reach the similarity if they share a token among the first few of each, under *every* order of
 all tokens; the candidates of the orders are intersected, and the pairs left are compared whole.
-All orders put frequent tokens last, by one count sketch over all documents, and differ in how
-they order tokens of like frequency. The sketch only shapes the orders, so its errors cost time
-and never a link.
+All orders put frequent tokens last, by one count sketch over all documents and then by length
+(short words are common words), and differ in how they order the tokens that are left equal. The
+sketch only shapes the orders, so its errors cost time and never a link. A pair is dropped where
+the tokens after its first shared one are too few to reach the similarity.
 
 Copies come in large groups, whose pairs are never listed. First every document is compared
-with one leader per shared token, which already connects most groups; after that only pairs from
-different components are candidates.
+with one leader, the one it shares most tokens with, which already connects most groups; after
+that only pairs from different components are candidates.
 """
 
 from __future__ import annotations
@@ -28,15 +29,21 @@ from nextbuy.llm.words import Words, grams, lowered, mix, non_space, text_blocks
 
 WORDS = 5
 PERCENT = 75
-ORDERS = (1, 2)
-FREQUENCIES = count_min.Shape(depth=1, bits=20, most=2**31)
+ORDERS = {1: 3, 2: 2}  # seed of each order and its steps per doubling of a token's count
+MEAN_LETTERS = (3, 4, 5.5)
+FREQUENCIES = count_min.Shape(depth=1, bits=22, most=255)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
-    """The sorted distinct ``size``-word shingles of each text; a shorter text is one shingle."""
+    """The sorted distinct ``size``-word shingles of each text; a shorter text is one shingle.
+
+    A shingle's top two bits tell how short its words are: 0 for the longest, 3 for the shortest.
+    """
     words = Words(data, offsets, non_space())
     hashes = words.hashes(lowered())
-    all_grams = grams(hashes, size)
+    letters = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    shortness = 3 - np.digitize((letters[size:] - letters[:-size]) / size, MEAN_LETTERS).astype(np.uint64)
+    all_grams = grams(hashes, size) >> np.uint64(2) | shortness << np.uint64(62)
     out = []
     for a, b in zip(words.text_at[:-1].tolist(), words.text_at[1:].tolist()):
         if b - a >= size:
@@ -69,36 +76,44 @@ def _shingles_of(size: int):
 
 
 def prefix(tokens: np.ndarray, counts: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The tokens of a set that a similar set must share one of, under one global order."""
+    """The first tokens of a set, in one global order, of which a similar set must share one."""
     many = len(tokens) + (-percent * len(tokens) // 100) + 1
     seen = counts[FREQUENCIES.cells(tokens, 0)]
-    rank = (np.log2(seen + 1.0).astype(np.uint64) << np.uint64(58)) | (mix(tokens, 20 + order) >> np.uint64(6))
-    return tokens[np.argpartition(rank, many - 1)[:many]] if many < len(tokens) else tokens
+    rank = (ORDERS[order] * np.log2(seen + 1.0)).astype(np.uint64) << np.uint64(58) | tokens >> np.uint64(62) << np.uint64(56)
+    return tokens[np.argsort(rank | mix(tokens, 20 + order) >> np.uint64(8))[:many]]
 
 
 def _leaders(counts, size: int, percent: int):
-    """Rows (token, doc_id, leader) of all prefixes; of documents sharing a token within a block of
-    texts only the first keeps its row, the others name it as their leader under a key of their own."""
+    """Rows of all prefix tokens with their set's size and their place in it. Of the documents that
+    share a token within a block of texts only one keeps its row, the one with fewest rarer tokens,
+    as the original of edited copies has. The others give one row for each such ``leader``, with the number of tokens through which they may be similar to it."""
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, "text"):
                 sets = shingle_sets(data, offsets, size)
-                prefixes = [prefix(s, counts.value, ORDERS[0], percent) if len(s) else s for s in sets]
+                prefixes = [prefix(s, counts.value, 1, percent) if len(s) else s for s in sets]
+                many = [len(p) for p in prefixes]
                 tokens = np.concatenate(prefixes).view(np.int64)
-                ids = rows["doc_id"].to_numpy(zero_copy_only=False)
-                doc = np.repeat(ids, [len(p) for p in prefixes])
-                order = np.lexsort((doc, tokens))
-                tokens, doc = tokens[order], doc[order]
+                doc = np.repeat(rows["doc_id"].to_numpy(zero_copy_only=False), many)
+                n = np.repeat(np.array([len(s) for s in sets], np.int64), many)
+                place = np.concatenate([np.arange(m) for m in many])
+                order = np.lexsort((doc, place, tokens))
+                tokens, doc, n, place = tokens[order], doc[order], n[order], place[order]
                 first = np.ones(len(tokens), bool)
                 first[1:] = tokens[1:] != tokens[:-1]
-                leader = doc[first][np.cumsum(first) - 1]
-                follow = np.unique(np.stack([leader[~first], doc[~first]]), axis=1)
-                follow = follow[:, follow[0] != follow[1]]
+                head = np.flatnonzero(first)[np.cumsum(first) - 1]
+                likely = (100 + percent) * np.minimum(n - place, n[head] - place[head]) >= percent * (n + n[head])
+                rest = np.flatnonzero(~first & (doc != doc[head]))
+                pairs, at = np.unique(np.stack([doc[rest], doc[head[rest]]]), axis=1, return_inverse=True)
+                yield pa.record_batch({
+                    "token": tokens[first], "doc_id": doc[first], "n": n[first], "place": place[first],
+                    "leader": pa.nulls(first.sum(), pa.int64()), "likely": pa.nulls(first.sum(), pa.int64()),
+                })
                 yield pa.record_batch({
-                    "token": np.concatenate([tokens[first], mix((follow[0] * 31 + follow[1]).view(np.uint64), 3).view(np.int64)]),
-                    "doc_id": np.concatenate([doc[first], follow[1]]),
-                    "leader": pa.array(np.concatenate([doc[first], follow[0]]), mask=np.arange(first.sum() + follow.shape[1]) < first.sum()),
+                    "token": mix((pairs[0] * 31 + pairs[1]).view(np.uint64), 3).view(np.int64), "doc_id": pairs[0],
+                    "n": pa.nulls(len(pairs[0]), pa.int64()), "place": pa.nulls(len(pairs[0]), pa.int64()), "leader": pairs[1],
+                    "likely": np.bincount(at.ravel(), likely[rest], len(pairs[0])).astype(np.int64),
                 })
 
     return lead
@@ -116,6 +131,7 @@ def _prefix_rows(counts, order: int, size: int, percent: int):
                     "doc_id": np.repeat(rows["doc_id"].to_numpy(zero_copy_only=False), many),
                     "component": np.repeat(rows["component"].to_numpy(zero_copy_only=False), many),
                     "n_shingles": np.repeat(np.array([len(s) for s in sets], np.int32), many),
+                    "place": np.concatenate([np.arange(n, dtype=np.int32) for n in many]),
                 })
 
     return tokens
@@ -157,13 +173,19 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
     copies = kept(filled.join(classes.where("first <> last"), ["n_shingles", "mark_a", "mark_b"]).where("doc_id <> first").select("doc_id", "first"), "copies")
     counts = spark.sparkContext.broadcast(count_min.counts(texts.select("text"), _shingles_of(size), FREQUENCIES))
 
-    led = texts.mapInArrow(_leaders(counts, size, percent), "token long, doc_id long, leader long")
-    led = led.withColumn("leader", F.coalesce("leader", F.min("doc_id").over(Window.partitionBy("token"))))
-    pairs = led.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    led = texts.mapInArrow(_leaders(counts, size, percent), "token long, doc_id long, n long, place long, leader long, likely long")
+    head = F.min(F.when(F.col("leader").isNull(), F.struct("place", "doc_id", "n"))).over(Window.partitionBy("token"))
+    led = led.withColumn("head", head).selectExpr(
+        "doc_id", "coalesce(leader, head.doc_id) AS leader",
+        f"coalesce(likely, int({100 + percent} * least(n - place, head.n - head.place) >= {percent} * (n + head.n))) AS likely",
+    )
+    led = kept(led.where("doc_id <> leader").groupBy("doc_id", "leader").agg(F.sum("likely").alias("likely")), "leaders")
+    best = led.where("likely > 0").groupBy("doc_id").agg(F.max(F.struct("likely", "leader"))["leader"].alias("leader"))
+    pairs = best.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     for side in ("a", "b"):
         pairs = pairs.join(copies.toDF(side, "first"), side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
     pairs = kept(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "leader-pairs")
-    sharing = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sharing = led.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct().join(copies, "doc_id", "left_anti")
     texts = kept(texts.join(sharing, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sharing-texts")
     links = kept(similar_pairs(pairs, texts, size, percent), "leader-links")
     groups = kept(connected(links), "groups")
@@ -180,12 +202,14 @@ def pairs_of_orders(labelled: DataFrame, counts, size: int, percent: int) -> Dat
     """Pairs from different components that share a prefix token under every order."""
     found = None
     for order in ORDERS:
-        rows = kept(labelled.mapInArrow(_prefix_rows(counts, order, size, percent), "token long, doc_id long, component long, n_shingles int"), "prefixes")
-        mixed = rows.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-        rows = rows.join(mixed, "token", "left_semi")
-        left, right = (rows.toDF("token", side, f"component_{side}", f"n_{side}") for side in "ab")
+        rows = labelled.mapInArrow(_prefix_rows(counts, order, size, percent), "token long, doc_id long, component long, n_shingles int, place int")
+        token = Window.partitionBy("token")
+        rows = rows.withColumns({"low": F.min("component").over(token), "high": F.max("component").over(token)})
+        rows = kept(rows.where("low <> high").drop("low", "high"), "prefixes")
+        left, right = (rows.toDF("token", side, f"component_{side}", f"n_{side}", f"place_{side}") for side in "ab")
         pairs = left.join(right, "token").where(
-            f"a < b and component_a <> component_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+            f"a < b and component_a <> component_b and "
+            f"{100 + percent} * least(n_a - place_a, n_b - place_b) >= {percent} * (n_a + n_b)"
         ).select("a", "b").distinct()
         found = pairs if found is None else found.join(pairs, ["a", "b"], "left_semi")
     return found
