@@ -36,6 +36,8 @@ class Inputs:
         self.preset = preset
         self.keep = keep
         self.before = before
+        # Tables that an earlier job of the session kept are rebuilt if their files have changed.
+        spark.catalog.refreshByPath(folder)
 
     @cached_property
     def log(self) -> DataFrame:

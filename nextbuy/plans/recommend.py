@@ -4,10 +4,6 @@ A run builds the labelled features of all windows in one pass, fits one boosted-
 eligible window, tunes each window's F1 threshold, scores the prediction candidates with the
 last window's model, and keeps the target pairs whose score reaches the mean threshold of the
 last three windows or that were carted on the last day.
-
-Only the last three eligible windows affect the submission (their thresholds, and the last
-one's model), so a run fits just those; :func:`nextbuy.plans.training.rolling_backtest_metrics`
-fits every window to report the per-window metrics.
 """
 
 from __future__ import annotations
@@ -26,16 +22,16 @@ from nextbuy.sources.sinks import read_submission, write_submission
 def recommend(spark: SparkSession, tables: str, preset: Preset, output: str | None = None) -> DataFrame:
     """Run the whole recommender with ``preset``, write the submission and read it back."""
     inputs = Inputs(spark, tables, preset, keep=True)
-    days = training.eligible_days(inputs)
-    used = days[-preset.trailing_windows :]
-    metrics, models = training.backtest(inputs, used, parallelism=len(used))
-    threshold = evaluate.trailing_threshold(metrics, preset.trailing_windows).first()["threshold"]
-    # Only target items can be recommended, so only their candidates are scored.
-    targets = selection.restrict_to_targets(inputs.candidates, inputs.items)
-    pairs = selection.score_or_cart(model.score_rows(models[used[-1]], targets), float(threshold))
     path = output or run_folder(spark, f"recommend-{preset.name}")
-    write_submission(pairs, path)
-    inputs.release()
+    try:
+        metrics, models = training.backtest(inputs)
+        threshold = evaluate.trailing_threshold(metrics, preset.trailing_windows).first()["threshold"]
+        # Only target items can be recommended, so only their candidates are scored.
+        targets = selection.restrict_to_targets(inputs.candidates, inputs.items)
+        pairs = selection.score_or_cart(model.score_rows(models[max(models)], targets), float(threshold))
+        write_submission(pairs, path)
+    finally:
+        inputs.release()
     return read_submission(spark, path)
 
 
@@ -52,10 +48,11 @@ def recommend_next_day_variant(spark: SparkSession, tables: str, output: str | N
 def recommend_stand_in(spark: SparkSession, tables: str, preset: Preset, output: str | None = None) -> DataFrame:
     """The whole run of ``preset`` with the stand-in score ``s / (1 + s)`` in place of the model."""
     inputs = Inputs(spark, tables, preset, keep=True)
-    pairs = tuning.selected_pairs(inputs)
     path = output or run_folder(spark, f"recommend-stand-in-{preset.name}")
-    write_submission(pairs, path)
-    inputs.release()
+    try:
+        write_submission(tuning.selected_pairs(inputs), path)
+    finally:
+        inputs.release()
     return read_submission(spark, path)
 
 

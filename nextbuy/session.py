@@ -45,7 +45,8 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
         folder = tempfile.mkdtemp(prefix="nextbuy-")
         spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    if spark.sparkContext.getCheckpointDir() is None:  # set once, as parallel fits share it
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 

@@ -50,11 +50,17 @@ DAILY_KEY = ["date", "user_id", "item_id"]
 
 def read_log_stream(spark: SparkSession, folder: str, pattern: str = "behavior_log*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
-    """The log files of ``folder`` whose names match ``pattern``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
+    """The log in ``folder`` as a stream with a declared schema.
+
+    Everything whose name matches ``pattern`` is read, single files and directories of part files
+    alike. Fails when nothing matches.
+    """
+    path = os.path.join(folder, pattern)
+    spark.read.schema(LOG_SCHEMA).parquet(path)  # fails on a path without files
+    reader = spark.readStream.schema(LOG_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -76,8 +76,8 @@ def test_submission_replaces_earlier_output(spark, scratch):
     write_submission(first, path)
     write_submission(second, path)
     assert [tuple(r) for r in read_submission(spark, path).collect()] == [("3", "30")]
-    lines = [ln for f in os.listdir(path) if f.endswith(".csv") for ln in open(os.path.join(path, f)).read().splitlines()]
-    assert lines[0] == "user_id,item_id" and "3,30" in lines
+    lines = [ln for f in sorted(os.listdir(path)) if f.endswith(".csv") for ln in open(os.path.join(path, f)).read().splitlines()]
+    assert lines == ["user_id,item_id", "3,30"]
     write_submission(first.unionByName(second), path, single_file=True)
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1

@@ -78,7 +78,7 @@ def _by_day(rows):
 def test_order_statistics_match_sorting(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     ranks = sorted({0, len(values) - 1, len(values) // 2, (len(values) * 9) // 10})
-    got = profile.order_statistics(df, ranks, min(values), max(values), buckets=4, direct_rows=2)
+    got = profile.order_statistics(df, ranks, min(values), max(values), buckets=4)
     ordered = sorted(values)
     assert got == {r: ordered[r] for r in ranks}
 
@@ -105,7 +105,7 @@ def test_order_statistics_with_one_hot_value(spark, buckets):
     values = [0.0] * 300 + [i / 1000 for i in range(600)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     ranks = [0, 150, 299, 300, 450, 899]
-    got = profile.order_statistics(df, ranks, 0.0, max(values), buckets=buckets, direct_rows=10)
+    got = profile.order_statistics(df, ranks, 0.0, max(values), buckets=buckets)
     ordered = sorted(values)
     assert got == {r: ordered[r] for r in ranks}
 
