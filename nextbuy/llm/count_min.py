@@ -105,13 +105,13 @@ def counts(frame: DataFrame, keys_of, shape: Shape) -> np.ndarray:
     return _merged(frame, keys_of, shape, None, 8 * shape.count_type.itemsize).view(shape.count_type)
 
 
-def repeated_cells(frame: DataFrame, keys_of, shape: Shape) -> np.ndarray:
-    """One bit per cell, set where at least two keys fell."""
-    return _merged(frame, keys_of, shape, 2, 1)
+def repeated_cells(frame: DataFrame, keys_of, shape: Shape, at_least: int = 2) -> np.ndarray:
+    """One bit per cell, set where ``at_least`` keys fell."""
+    return _merged(frame, keys_of, shape, at_least, 1)
 
 
 def maybe_repeated(bits: np.ndarray, shape: Shape, keys: np.ndarray) -> np.ndarray:
-    """False only for keys that occurred once."""
+    """False only for keys that occurred less often than the bits ask for."""
     out = np.ones(len(keys), bool)
     for row in range(shape.depth):
         cells = shape.cells(keys, row)
