@@ -28,7 +28,7 @@ LENGTH = 400
 TRIGGER_BYTES = 16
 TRIGGER_BITS = 6
 STRETCH = 32
-BLOCK = 2 << 20
+BLOCK = 1 << 19
 PHRASES = count_min.Shape(depth=2, bits=26, most=2)
 
 
@@ -46,8 +46,9 @@ class SpanHashes:
 
 def triggers(hashes: SpanHashes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The end of every trigger that lies in one text, and that text."""
-    starts = np.arange(max(offsets[-1] - TRIGGER_BYTES + 1, 0))
-    hits = starts[hashes(starts, starts + TRIGGER_BYTES) >> U64(64 - TRIGGER_BITS) == 0] + TRIGGER_BYTES
+    rolling = hashes.sums[TRIGGER_BYTES:] - hashes.sums[:-TRIGGER_BYTES]
+    rolling *= hashes.down[: len(rolling)]
+    hits = np.flatnonzero(rolling < U64(1 << (64 - TRIGGER_BITS))) + TRIGGER_BYTES
     text = np.searchsorted(offsets, hits - TRIGGER_BYTES, "right") - 1
     inside = hits <= offsets[text + 1]
     return hits[inside], text[inside]
@@ -97,11 +98,11 @@ def stretches(places: np.ndarray, hits: np.ndarray, length: int) -> tuple[np.nda
     return places[first], np.diff(np.append(first, len(places))), core[first]
 
 
-def _found(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, first: np.ndarray, last: np.ndarray, core: np.ndarray, length: int) -> pa.RecordBatch:
+def _found(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, hashes: SpanHashes, first: np.ndarray, last: np.ndarray, core: np.ndarray, length: int) -> pa.RecordBatch:
     """One row per distinct text around places ``first`` to ``last``, with its count in this block.
     Its other copies here are known to repeat: they follow as runs, each under a key of its own."""
-    keys, one, many = np.unique(SpanHashes(data, 31)(first, last + length), return_index=True, return_counts=True)
-    check = SpanHashes(data, 41)(first[one], last[one] + length) >> U64(33)
+    keys, one, many = np.unique(hashes(first, last + length), return_index=True, return_counts=True)
+    check = SpanHashes(data if len(one) else data[:0], 41)(first[one], last[one] + length) >> U64(33)
     again = np.ones(len(first), bool)
     again[one] = False
     a, b = first[again], last[again]
@@ -139,11 +140,11 @@ def _places(cells, mixed, length: int):
                 keys[has_core] = hashes(core[has_core], core[has_core] + length - STRETCH + 1)
                 if mixed is None:
                     last = possible[np.cumsum(many) - 1] if len(many) else first
-                    yield _found(rows, data, offsets, first[has_core], last[has_core], keys[has_core], length)
+                    yield _found(rows, data, offsets, hashes, first[has_core], last[has_core], keys[has_core], length)
                 else:
                     still_open = ~has_core | count_min.maybe_repeated(mixed.value, PHRASES, keys)
                     single = possible[np.repeat(still_open, many)]
-                    yield _found(rows, data, offsets, single, single, np.zeros(len(single), U64), length)
+                    yield _found(rows, data, offsets, hashes, single, single, np.zeros(len(single), U64), length)
 
     return places
 
