@@ -71,11 +71,11 @@ class TreeSettings:
 
     trees: int
     learning_rate: float = 0.05
-    max_depth: int = 5  # at most 32 leaves
+    max_leaves: int = 32
     min_rows_per_leaf: int = 50
     feature_fraction: float = 0.8
-    l1_penalty: float | None = None
-    l2_penalty: float | None = None
+    l1_penalty: float = 0.0
+    l2_penalty: float = 0.0
     seed: int = SEED
 
 

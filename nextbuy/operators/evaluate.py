@@ -40,16 +40,23 @@ def _grid_rows(windows: DataFrame, grid: ThresholdGrid) -> DataFrame:
     )
 
 
-def threshold_sweep(scored: DataFrame, windows: DataFrame, grid: ThresholdGrid) -> DataFrame:
+def threshold_sweep(
+    scored: DataFrame, windows: DataFrame, grid: ThresholdGrid, rows: Column | None = None
+) -> DataFrame:
     """F1 of ``score >= t`` for every window in ``windows`` and every grid threshold.
 
     ``scored`` holds ``label_day, label, score``; F1 = 2TP / (2TP + FP + FN), 0 when undefined.
+    ``rows`` tells how many rows each row stands for (default 1).
     """
+    rows = F.lit(1) if rows is None else rows
     hist = (
         scored.join(F.broadcast(windows.select("label_day")), "label_day", "left_semi")
         .withColumn("j", grid_index(F.col("score"), grid))
         .groupBy("label_day", "j")
-        .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+        .agg(
+            F.sum(F.when(F.col("label") == 1, rows).otherwise(0)).alias("pos"),
+            F.sum(F.when(F.col("label") == 0, rows).otherwise(0)).alias("neg"),
+        )
     )
     totals = hist.groupBy("label_day").agg(F.sum("pos").alias("all_pos"))
     reach = Window.partitionBy("label_day").orderBy(F.col("j").desc()).rowsBetween(Window.unboundedPreceding, 0)

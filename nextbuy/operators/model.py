@@ -1,26 +1,49 @@
-"""The purchase model: binary gradient-boosted trees from Spark MLlib.
+"""The purchase model: boosted trees for every window at once, fitted on counted cells.
 
-Settings follow :class:`nextbuy.config.TreeSettings`. MLlib grows depth-limited trees (depth 5
-allows the 32 leaves asked for), samples input columns per node rather than per tree, and has no
-L1/L2 leaf penalties; those settings are recorded in the preset but have no MLlib counterpart.
-Balanced class weights enter through ``weightCol``.
+Counts are rounded down to a short list of levels (:data:`LEVELS`) and hours to whole hours; the
+weighted score and the cart ratio follow from the rounded counts. A window of two days then has
+fewer than two million different inputs, however many rows it has. Spark counts the rows of each
+such cell with a partial aggregate before the shuffle, so a model sees every training row while
+its task gets a table of bounded size. Scores are worked out once per cell as well.
+
+All windows are fitted by one Spark job, one task per window. A lost task is fitted again and
+gives the same trees.
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import TreeSettings
+from nextbuy.functions.behavior import weighted_sum
+from nextbuy.operators import boosting
 from nextbuy.operators.features import MODEL_INPUTS
-from nextbuy.operators.sampling import class_weights
-from nextbuy.session import shared_folder
+
+RARE = (1, 2, 4)
+FREQUENT = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
+
+# The values that each count is rounded down to, besides 0.
+LEVELS = {
+    "view_cnt": FREQUENT,
+    "fav_cnt": RARE,
+    "cart_cnt": RARE,
+    "buy_cnt": RARE,
+    "last_day_view_cnt": FREQUENT,
+    "last_day_cart_cnt": RARE,
+    "last_day_buy_cnt": RARE,
+}
+CELL = [*LEVELS, "hours_to_pred"]
+
+# Windows are few but costly, so they are dealt over this many tasks, however small their tables.
+TASKS = 64
+
+TREES = (
+    "label_day date, tree int, input array<int>, threshold array<double>, left array<int>, right array<int>, "
+    "value array<double>, rows array<bigint>, log_loss double"
+)
 
 
 def feature_vectors(features: DataFrame) -> DataFrame:
@@ -34,67 +57,70 @@ def feature_vectors(features: DataFrame) -> DataFrame:
     )
 
 
-def _assembled(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features", handleInvalid="keep").transform(
-        df.select(*[c for c in df.columns if c != "features"])
-    )
+def _rounded(name: str) -> Column:
+    if name not in LEVELS:
+        return F.floor(name).cast("int").alias(name)
+    reached = [F.when(F.col(name) >= level, level) for level in reversed(LEVELS[name])]
+    return F.coalesce(*reached, F.lit(0)).alias(name)
 
 
-def _classifier(settings: TreeSettings, rows_per_leaf: int) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=rows_per_leaf,
-        featureSubsetStrategy=str(settings.feature_fraction),
-        subsamplingRate=1.0,
-        checkpointInterval=10,
-        seed=settings.seed,
-    )
+def cells(features: DataFrame, *keys: str) -> DataFrame:
+    """Rows (``rows``) of every distinct (keys, rounded inputs)."""
+    return features.select(*keys, *map(_rounded, CELL)).groupBy(*keys, *CELL).agg(F.count("*").alias("rows"))
 
 
-def fit_window(train: DataFrame, settings: TreeSettings, rows_per_partition: int = 500_000) -> GBTClassificationModel:
-    """Fit one window's model on its balanced rows (``label_day`` already selected).
+def _with_inputs(counted: DataFrame) -> DataFrame:
+    """Add the two inputs that follow from the rounded counts."""
+    score = weighted_sum(*[F.col(c) for c in ("view_cnt", "fav_cnt", "cart_cnt", "buy_cnt")])
+    return counted.withColumn("weighted_score", score).withColumn("cart_ratio", F.col("cart_cnt") / (F.col("view_cnt") + 1.0))
 
-    Boosting runs a few small jobs per tree, so the rows are packed into as few partitions as
-    their number allows, and the fit checkpoints every ten trees to the session's shared folder
-    so that the lineage of a long fit stays short.
-    """
-    shared_folder(train.sparkSession)
-    weighted = class_weights(train).withColumn("label", F.col("label").cast("double"))
-    data = _assembled(weighted).select("features", "label", "weight").persist()
-    try:
-        n = data.count()
-        packed = data.repartition(max(1, math.ceil(n / rows_per_partition))).persist()
-        packed.count()
-        data.unpersist()
-        data = packed
-        return _classifier(settings, settings.min_rows_per_leaf).fit(data)
-    finally:
-        data.unpersist()
-
-
-def fit_windows(
-    train: DataFrame, label_days: list, settings: TreeSettings, parallelism: int = 4
-) -> dict:
-    """Fit a separate model for each label day, several windows at a time.
-
-    Each fit is a sequence of distributed Spark jobs; fitting windows from parallel threads
-    keeps the executors busy between the small jobs of one fit.
+
+def fit_windows(train: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The trees of one model per label day of ``train``, in the columns of :data:`TREES`.
+
+    Tree 0 is constant, so that a window too small to split has a model too.
     """
-    def one(day):
-        return day, fit_window(train.where(F.col("label_day") == F.lit(day)), settings)
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(label_days)))) as pool:
-        return dict(pool.map(one, label_days))
+    def fit(window: pd.DataFrame) -> pd.DataFrame:
+        window = window.sort_values(["label", *CELL])  # the same trees whatever order the rows came in
+        rows = window["rows"].to_numpy(float)
+        inputs = window[MODEL_INPUTS].to_numpy(float)
+        trees = boosting.boost(inputs, rows * window["label"].to_numpy(), rows, settings)
+        return pd.DataFrame(
+            [(window["label_day"].iloc[0], i, *tree, loss) for i, (tree, loss) in enumerate(trees)],
+            columns=[c.split()[0] for c in TREES.split(", ")],
+        )
+
+    counted = _with_inputs(cells(train, "label_day", "label")).repartition(TASKS, "label_day")
+    return counted.groupBy("label_day").applyInPandas(fit, TREES)
+
+
+def score_cells(trees: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add ``score``, the probability of a purchase, to cells by the model of their ``model_day``."""
+    schema = f"model_day date, {', '.join(f'{c} int' for c in CELL)}, score double"
 
+    def score(inputs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if inputs.empty or model.empty:
+            return pd.DataFrame(columns=["model_day", *CELL, "score"])
+        ordered = model.sort_values("tree")
+        parts = [ordered[c] for c in ("input", "threshold", "left", "right", "value")]
+        margin = boosting.margins(inputs[MODEL_INPUTS].to_numpy(float), zip(*parts))
+        return inputs[["model_day", *CELL]].assign(score=1 / (1 + np.exp(-margin)))
 
-def score_rows(model: GBTClassificationModel, features: DataFrame) -> DataFrame:
-    """Add ``score``, the model's probability of a purchase, to every feature row."""
-    scored = model.transform(_assembled(features))
-    return scored.withColumn("score", vector_to_array(F.col("probability"))[1]).drop(
-        "features", "rawPrediction", "probability", "prediction"
+    distinct = _with_inputs(counted.select("model_day", *CELL).distinct()).repartition(TASKS, "model_day")
+    models = trees.repartition(TASKS, "label_day").groupBy("label_day")
+    scores = distinct.groupBy("model_day").cogroup(models).applyInPandas(score, schema)
+    return counted.join(scores, ["model_day", *CELL])
+
+
+def score_rows(trees: DataFrame, features: DataFrame) -> DataFrame:
+    """Add ``score`` to feature rows by the model of their ``model_day``.
+
+    Spark broadcasts the scores of the cells while they are small, and splits frequent cells otherwise.
+    """
+    places = [_rounded(c).alias(f"_{c}") for c in CELL]
+    scores = score_cells(trees, cells(features, "model_day")).select(
+        "model_day", *[F.col(c).alias(f"_{c}") for c in CELL], "score"
     )
+    keys = ["model_day", *[f"_{c}" for c in CELL]]
+    return features.select("*", *places).join(scores, keys).drop(*keys)

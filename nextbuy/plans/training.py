@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.config import FINAL, VARIANT
+from nextbuy.config import FINAL, VARIANT, Preset
 from nextbuy.operators import model, sampling
 from nextbuy.operators.evaluate import best_thresholds, threshold_sweep
 from nextbuy.operators.features import LABELLED_COLUMNS
@@ -91,32 +91,56 @@ def class_weights(spark: SparkSession, tables: str) -> DataFrame:
     return published(weighted.select("label_day", "user_id", "item_id", "label", "weight"))
 
 
-def fit_latest(inputs: Inputs):
-    """The model of the last eligible window and that window's label day."""
-    day = eligible_days(inputs)[-1]
-    train = balanced(inputs).where(F.col("label_day") == F.lit(day))
-    return day, model.fit_window(train, inputs.preset.trees)
+def fit_models(inputs: Inputs, days: list | None = None, output: str | None = None) -> DataFrame:
+    """Fit a model for each label day (default: every eligible one) and save its trees under that day.
 
+    Returns the saved trees, so that nothing read from them repeats a fit.
+    """
+    days = eligible_days(inputs) if days is None else days
+    path = output or run_folder(inputs.spark, "purchase-models")
+    train = balanced(inputs).where(F.col("label_day").isin(days))
+    trees = model.fit_windows(train, inputs.preset.trees)
+    trees.write.mode("overwrite").partitionBy("label_day").parquet(path)
+    return inputs.spark.read.schema(model.TREES).parquet(path)
 
-def train_purchase_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Fit the last eligible window's model and save it; returns one row per tree.
 
-    Each row names the window, the tree, its weight in the ensemble and its node count, with
-    the model's feature importances (in the order of the ten inputs) and where it was saved.
+def train_window_models(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Fit and save every eligible window's model; one row per window says how it came out.
+
+    ``pos_cnt`` and ``neg_cnt`` count the training rows, ``log_loss`` weighs both classes equally.
     """
     inputs = Inputs(spark, tables, FINAL, keep=True)
-    day, fitted = fit_latest(inputs)
-    path = output or run_folder(spark, "purchase-model")
-    fitted.write().overwrite().save(path)
-    rows = [(day, i, float(w), t.numNodes) for i, (w, t) in enumerate(zip(fitted.treeWeights, fitted.trees))]
-    trees = spark.createDataFrame(rows, "label_day date, tree int, tree_weight double, nodes int")
-    importance = F.array(*[F.lit(float(x)) for x in fitted.featureImportances.toArray()])
-    return trees.withColumn("feature_importance", importance).withColumn("model_path", F.lit(path))
+    try:
+        trees = fit_models(inputs, output=output)
+        leaf_rows = F.filter("rows", lambda _, i: F.get("input", i) < 0)
+        inputs_used = F.size(F.array_distinct(F.filter("input", lambda column: column >= 0)))
+        fitted = trees.groupBy("label_day").agg(
+            F.max("tree").alias("trees"),
+            F.max(F.size(leaf_rows)).alias("max_leaves"),
+            F.min(F.array_min(leaf_rows)).alias("min_leaf_rows"),
+            F.max(inputs_used).alias("max_tree_inputs"),
+            F.max_by("log_loss", "tree").alias("log_loss"),
+        )
+        sizes = quotas(inputs).select("label_day", "pos_cnt", F.col("quota").alias("neg_cnt"))
+        rows = sizes.join(fitted, "label_day")
+        return spark.createDataFrame(rows.collect(), rows.schema)  # one row per day
+    finally:
+        inputs.release()
+
+
+def train_purchase_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Fit and save the last eligible window's model; returns its trees, one row each."""
+    inputs = Inputs(spark, tables, FINAL, keep=True)
+    try:
+        return fit_models(inputs, eligible_days(inputs)[-1:], output)
+    finally:
+        inputs.release()
 
 
 def scored_candidates(inputs: Inputs) -> DataFrame:
-    _, fitted = fit_latest(inputs)
-    return model.score_rows(fitted, inputs.candidates)
+    """Prediction candidates with their score by the last eligible window's model."""
+    day = eligible_days(inputs)[-1]
+    return model.score_rows(fit_models(inputs, [day]), inputs.candidates.withColumn("model_day", F.lit(day)))
 
 
 def score_pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -126,36 +150,41 @@ def score_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_score_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Distribution of the model's scores over the prediction candidates."""
-    scored = scored_candidates(Inputs(spark, tables, FINAL, keep=True))
-    return score_summary(spark, scored.select("score"))
+    """Distribution of the model's scores over the prediction candidates, each scored once."""
+    inputs = Inputs(spark, tables, FINAL, keep=True)
+    scores = reuse(scored_candidates(inputs).select("score"))
+    try:
+        row = score_summary(spark, scores)
+        return spark.createDataFrame(row.collect(), row.schema)
+    finally:
+        scores.unpersist()
+        inputs.release()
 
 
-def backtest(inputs: Inputs, days: list | None = None, parallelism: int | None = None) -> tuple[DataFrame, dict]:
-    """Per eligible window: fit on its balanced rows, score all its rows, tune the threshold."""
-    days = eligible_days(inputs) if days is None else days
-    # Small fits wait on job scheduling more than on cores, so twice the cores keeps them busy.
-    parallelism = parallelism or min(len(days), 2 * inputs.spark.sparkContext.defaultParallelism, 32)
-    # Every window's fit reads its slice of the balanced rows; draw them once for all windows.
-    train = reuse(balanced(inputs).where(F.col("label_day").isin(days)))
-    models = model.fit_windows(train, days, inputs.preset.trees, parallelism)
-    train.unpersist()
-    windows = inputs.spark.createDataFrame([(d,) for d in days], "label_day date")
-    scored = None
-    for day in days:
-        rows = model.score_rows(models[day], inputs.training_windows.where(F.col("label_day") == F.lit(day)))
-        rows = rows.select("label_day", "label", "score")
-        scored = rows if scored is None else scored.unionByName(rows)
-    return best_thresholds(threshold_sweep(scored, windows, inputs.preset.grid)), models
+def backtest(inputs: Inputs, trees: DataFrame) -> DataFrame:
+    """Per window with a model: the best threshold over all its rows, and the F1 there.
+
+    Rows with equal model inputs have equal scores, so the sweep reads their counts.
+    """
+    counted = model.cells(inputs.training_windows, "label_day", "label").withColumn("model_day", F.col("label_day"))
+    windows = trees.select("label_day").distinct()
+    return best_thresholds(threshold_sweep(model.score_cells(trees, counted), windows, inputs.preset.grid, F.col("rows")))
+
+
+def _metrics(spark: SparkSession, tables: str, preset: Preset) -> DataFrame:
+    inputs = Inputs(spark, tables, preset, keep=True)
+    try:
+        rows = backtest(inputs, fit_models(inputs))
+        return spark.createDataFrame(rows.collect(), rows.schema)  # one row per day
+    finally:
+        inputs.release()
 
 
 def rolling_backtest_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Tuned threshold and in-sample F1 of every eligible window's own model, final preset."""
-    metrics, _ = backtest(Inputs(spark, tables, FINAL, keep=True))
-    return metrics
+    return _metrics(spark, tables, FINAL)
 
 
 def rolling_backtest_metrics_variant(spark: SparkSession, tables: str) -> DataFrame:
     """Tuned threshold and in-sample F1 per eligible window under the variant preset."""
-    metrics, _ = backtest(Inputs(spark, tables, VARIANT, keep=True))
-    return metrics
+    return _metrics(spark, tables, VARIANT)

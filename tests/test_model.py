@@ -7,15 +7,15 @@ import os
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from nextbuy.config import FINAL, VARIANT, TreeSettings
 from nextbuy.plans import candidates, recommend, training
 from nextbuy.plans.inputs import Inputs
-from nextbuy.operators import model
+from nextbuy.operators import boosting, model
 from nextbuy.operators.features import LABELLED_COLUMNS, MODEL_INPUTS
 
 
@@ -47,8 +47,8 @@ def test_feature_vectors_order(spark):
 
 def test_model_learns_a_planted_signal(spark):
     rows = _rows(spark)
-    fitted = model.fit_window(rows, TreeSettings(trees=5, min_rows_per_leaf=5))
-    scored = model.score_rows(fitted, rows.drop("label").withColumn("label", F.col("cart_cnt")))
+    trees = model.fit_windows(rows, TreeSettings(trees=20, min_rows_per_leaf=5))
+    scored = model.score_rows(trees, rows.withColumn("model_day", F.col("label_day")))
     assert scored.count() == rows.count()
     stats = scored.groupBy((F.col("cart_cnt") > 0).alias("carted")).agg(
         F.avg("score").alias("mean"), F.min("score").alias("lo"), F.max("score").alias("hi")
@@ -61,9 +61,38 @@ def test_model_learns_a_planted_signal(spark):
 def test_windows_fit_separately(spark):
     one = _rows(spark, 200, 1)
     two = _rows(spark, 200, 2).withColumn("label_day", F.lit(dt.date(2014, 12, 11)))
-    models = model.fit_windows(one.unionByName(two), [dt.date(2014, 12, 10), dt.date(2014, 12, 11)],
-                               TreeSettings(trees=3, min_rows_per_leaf=5), parallelism=2)
-    assert set(models) == {dt.date(2014, 12, 10), dt.date(2014, 12, 11)}
+    settings = TreeSettings(trees=3, min_rows_per_leaf=5)
+    both = model.fit_windows(one.unionByName(two), settings).orderBy("label_day", "tree").collect()
+    alone = [r for part in (one, two) for r in model.fit_windows(part, settings).orderBy("tree").collect()]
+    assert both == alone and len(both) == 8
+
+
+def test_split_and_penalised_leaves_by_hand():
+    """Ten rows of each class, apart at input 1; every row starts with chance 0.5."""
+    settings = TreeSettings(trees=1, min_rows_per_leaf=5, feature_fraction=1.0, l1_penalty=0.1, l2_penalty=0.1)
+    inputs, rows = np.array([[1.0], [2.0]]), np.array([10.0, 10.0])
+    (_, first_loss), (tree, _) = boosting.boost(inputs, np.array([0.0, 10.0]), rows, settings)
+    column, threshold, left, right, value, sizes = tree
+    assert (column, threshold[0], left[0], right[0], sizes) == ([0, -1, -1], 1.0, 1, 2, [20, 10, 10])
+    # Each side: derivatives sum to 5 and 2.5, so the step is 0.05 * (5 - 0.1) / (2.5 + 0.1).
+    assert value[1:] == pytest.approx([-0.05 * 4.9 / 2.6, 0.05 * 4.9 / 2.6])
+    assert first_loss == pytest.approx(np.log(2))
+
+
+def test_trees_keep_their_limits(spark):
+    settings = replace(FINAL.trees, trees=40, max_leaves=4, min_rows_per_leaf=20)
+    for r in model.fit_windows(_rows(spark, 600), settings).collect():
+        leaves = [n for column, n in zip(r["input"], r["rows"]) if column < 0]
+        assert len(leaves) <= 4 and min(leaves) >= 20 and sum(leaves) == 600
+        assert len({c for c in r["input"] if c >= 0}) <= 8
+
+
+def test_window_too_small_to_split_gets_a_constant_model(spark):
+    rows = _rows(spark, 30)
+    trees = model.fit_windows(rows, FINAL.trees)
+    assert trees.count() == 1
+    scored = model.score_rows(trees, rows.withColumn("model_day", F.col("label_day")))
+    assert {r["score"] for r in scored.collect()} == {0.5}
 
 
 @pytest.mark.parametrize("tables, preset", [("sf0.001", FINAL), ("odd", FINAL), ("sf0.001", VARIANT)])
@@ -84,10 +113,11 @@ def test_whole_run_laws(spark, scratch, tables, preset):
 def test_backtest_reports_every_eligible_window(spark, preset):
     quick = replace(preset, trees=replace(preset.trees, trees=3, min_rows_per_leaf=5))
     inputs = Inputs(spark, data_dir("sf0.001"), quick, keep=True)
-    metrics, models = training.backtest(inputs)
-    rows = metrics.collect()
+    trees = training.fit_models(inputs)
+    rows = training.backtest(inputs, trees).collect()
     days = training.eligible_days(inputs)
-    assert sorted(r["label_day"] for r in rows) == days and set(models) == set(days)
+    assert sorted(r["label_day"] for r in rows) == days
+    assert {r["label_day"] for r in trees.select("label_day").distinct().collect()} == set(days)
     grid = set(quick.grid.values)
     for r in rows:
         assert 0.0 <= r["f1"] <= 1.0
@@ -95,12 +125,11 @@ def test_backtest_reports_every_eligible_window(spark, preset):
     inputs.release()
 
 
-def test_saved_model_scores_like_the_fitted_one(spark, scratch):
-    rows = _rows(spark, 200, 9)
-    fitted = model.fit_window(rows, TreeSettings(trees=3, min_rows_per_leaf=5))
-    path = os.path.join(scratch, "model")
-    fitted.write().save(path)
-    again = GBTClassificationModel.load(path)
-    a = sorted(r["score"] for r in model.score_rows(fitted, rows).collect())
-    b = sorted(r["score"] for r in model.score_rows(again, rows).collect())
-    assert a == b
+def test_walk_forward_agrees_with_the_holdout(spark):
+    """The last day's row equals a run on the log without that day, which can't see the day."""
+    quick = replace(FINAL, trees=replace(FINAL.trees, trees=4, min_rows_per_leaf=5))
+    days = recommend.walk_forward_backtest(spark, data_dir("sf0.001"), quick).collect()
+    last = max(days, key=lambda r: r["label_day"])
+    (held_out,) = recommend.holdout_model_f1(spark, data_dir("sf0.001"), quick).collect()
+    assert tuple(held_out) == tuple(last)[:7]
+    assert all(r["rule_picked_cnt"] <= r["picked_cnt"] and r["rule_hit_cnt"] <= r["hit_cnt"] for r in days)
