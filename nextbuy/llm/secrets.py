@@ -2,18 +2,18 @@
 
 Known forms are matched by pattern. Other long tokens go through a battery of randomness tests for
 the encoding that their characters suggest: evenness of the characters (chi-squared), runs above
-and below the middle of the alphabet, and correlation of neighbours. Truly random tokens spread
-evenly over the combined probability, ordinary ones gather at its low end. From that the share of
-ordinary tokens above any cut-off is estimated, and each encoding and length gets the lowest
-cut-off that keeps it within the accepted rate of false finds.
+and below the middle of the alphabet, and correlation of neighbours. Ordinary tokens, such as identifiers and paths, can pass these while they
+are short. But they are made of words and numbers, so they seldom change between capitals, small
+letters, digits and signs, which random ones do all the time. Each token is judged alone, whatever else
+the corpus holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm.tables import kept, read_table
+from nextbuy.llm.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -21,16 +21,18 @@ ASSIGN_VALUE = 8
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
-FALSE_FINDS = 0.1
-BINS = 20
+LEAST_CHANCE = 0.01  # so many random tokens are taken for ordinary ones by the battery
+GROUPS = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 SPANS = "array<struct<start:int,kind:int,stop:int>>"
-# Each encoding, by the first pattern that a token fits, and its characters in order of value.
+# Each encoding, by the first pattern that a token fits, its characters in order of value, and the least
+# share of neighbours from different groups. Of the identifiers and paths in Python's own sources 1 to 3%
+# reach the share for base64 and pass the battery, of random strings 90 to 97%.
 DIGITS, SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (
-    ("hex", "^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef"),
-    ("base32", "^[A-Z2-7]+=*$", SMALL.upper() + "234567"),
-    ("base36", "^[0-9a-z]+$", DIGITS + SMALL),
-    ("base64", "", SMALL.upper() + SMALL + DIGITS + "+/"),
+    ("hex", "^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef", 0.0),
+    ("base32", "^[A-Z2-7]+=*$", SMALL.upper() + "234567", 0.0),
+    ("base36", "^[0-9a-z]+$", DIGITS + SMALL, 0.2),
+    ("base64", "", SMALL.upper() + SMALL + DIGITS + "+/", 0.45),
 )
 
 
@@ -87,32 +89,18 @@ def chance_if_random(token: Column, alphabet: Column) -> Column:
     return F.exp(-evidence) * (1 + evidence + evidence * evidence / 2)
 
 
-def tested(tokens: Column) -> Column:
-    """The tokens that mix letters and digits, with encoding, length class and chance."""
+def random_looking(tokens: Column) -> Column:
+    """The tokens that mix letters and digits and pass for random characters of their encoding."""
     mixed = F.filter(tokens, lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]"))
-    code = lambda t: F.coalesce(*[F.when(t["value"].rlike(p), F.lit(k)) for k, (_, p, _) in enumerate(ENCODINGS)])
+    code = lambda t: F.coalesce(*[F.when(t["value"].rlike(e[1]), F.lit(k)) for k, e in enumerate(ENCODINGS)])
     coded = F.transform(mixed, lambda t: F.struct(t["start"].alias("start"), t["stop"].alias("stop"), t["value"].alias("value"), code(t).alias("code")))
-    alphabets = F.array(*[F.lit(a) for _, _, a in ENCODINGS])
-    return F.transform(coded, lambda t: F.struct(
-        t["start"].alias("start"), t["stop"].alias("stop"),
-        (t["code"] * 100 + F.floor(2 * F.log2(F.length(t["value"])))).cast("int").alias("family"),
-        chance_if_random(t["value"], F.get(alphabets, t["code"])).alias("chance"),
-    ))
-
-
-def cut_offs(found: DataFrame, false_finds: float) -> dict[int, float]:
-    """Per encoding and length class, the lowest chance that a token reported as random may have."""
-    step = F.least(F.floor(F.col("t.chance") * BINS), F.lit(BINS - 1)).cast("int")
-    bins = found.select(F.explode("tokens").alias("t")).groupBy(F.col("t.family").alias("family"), step.alias("bin")).count()
-    family = Window.partitionBy("family")
-    random = 2 * F.sum(F.when(F.col("bin") >= BINS // 2, F.col("count")).otherwise(0)).over(family)
-    above = F.sum("count").over(family.orderBy(F.col("bin").desc()))
-    ordinary = 1 - random * (1 - F.col("bin") / BINS) / above
-    allowed = bins.withColumn("ordinary", ordinary).where(F.col("ordinary") <= false_finds)
-    return {r["family"]: r["bin"] / BINS for r in allowed.groupBy("family").agg(F.min("bin").alias("bin")).collect()}
-
-
-def find_secrets(docs: DataFrame, columns: list[str] | None = None, false_finds: float = FALSE_FINDS) -> DataFrame:
+    alphabets, shares = (F.array(*[F.lit(e[place]) for e in ENCODINGS]) for place in (2, 3))
+    changes = lambda value: (F.size(F.regexp_extract_all(value, F.lit(GROUPS), F.lit(0))) - 1) / (F.length(value) - 1)
+    lively = F.filter(coded, lambda t: changes(t["value"]) >= F.get(shares, t["code"]))
+    return F.filter(lively, lambda t: chance_if_random(t["value"], F.get(alphabets, t["code"])) >= LEAST_CHANCE)
+
+
+def find_secrets(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The given ``columns`` of ``docs`` (all, if None) and ``secrets``: the (start, kind, stop) of every
     secret in ``text``, by start. ``kind`` is a place in ``KINDS``; positions count characters.
 
@@ -122,14 +110,10 @@ def find_secrets(docs: DataFrame, columns: list[str] | None = None, false_finds:
     of_kind = lambda found, kind: F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["stop"].alias("stop")))
     assigned = F.filter(located("text", ASSIGN, 2), lambda m: F.length(m["value"]) >= ASSIGN_VALUE)
     known = F.concat(of_kind(assigned, 0), of_kind(located("text", ACCESS), 1), of_kind(located("text", HEX), 2))
-    found = [F.coalesce(known, F.array().cast(SPANS)).alias("known"), tested(F.coalesce(located("text", TOKEN), F.array())).alias("tokens")]
+    found = [F.coalesce(known, F.array().cast(SPANS)).alias("known"), random_looking(located("text", TOKEN)).alias("tokens")]
     names = [c for c in columns or docs.columns if c not in ("secrets", "known", "tokens")]
-    rows = kept(docs.select(*names, *found), "tokens")
-    least = cut_offs(rows, false_finds)
-    limits = F.create_map(*[F.lit(x) for pair in least.items() for x in pair]) if least else F.lit(None).cast("map<int,double>")
-    random = F.filter("tokens", lambda t: F.coalesce(t["chance"] >= F.element_at(limits, t["family"]), F.lit(False)) & ~F.exists(
-        "known", lambda k: (k["start"] < t["stop"]) & (t["start"] < k["stop"])
-    ))
+    rows = docs.select(*names, *found)
+    random = F.filter(F.coalesce("tokens", F.array()), lambda t: ~F.exists("known", lambda k: (k["start"] < t["stop"]) & (t["start"] < k["stop"])))
     return rows.withColumn("secrets", F.array_sort(F.concat("known", of_kind(random, 3)))).drop("known", "tokens")
 
 

@@ -43,6 +43,18 @@ def test_known_secrets_and_random_tokens(spark):
     assert clean[63]["text"] == '[secret]"' and clean[63]["n_chars"] == 9 and clean[60]["text"] == texts[60] and clean[61]["text"] is None
 
 
+def test_a_single_random_token_is_found(spark):
+    # All tokens here are made up for the test; each is the only one of its encoding and length.
+    draw = random.Random(12)
+    alphabets = ["0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789abcdefghijklmnopqrstuvwxyz", "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)]))]
+    tokens = ["".join(draw.choice(letters) for _ in range(40)) for letters in alphabets]
+    ordinary = ["manylinux2014_compatible", "/usr/lib/python3/dist-packages", "test_config6_failure_message", "sha256withrsaencryption"]
+    texts = [f"note {t} end" for t in tokens + ordinary]
+    for docs in ([(k, t, "en", "s", 0, "") for k, t in enumerate(texts)], [(3, texts[3], "en", "s", 0, "")]):
+        got = {r["doc_id"]: [(s["start"], KINDS[s["kind"]], s["stop"]) for s in r["secrets"]] for r in find_secrets(frame(spark, docs)).collect()}
+        assert got == {k: [(5, "random", 45)] if k < 4 else [] for k, *_ in docs}
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(8)
     speak = lambda letters, n: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(n))
