@@ -1,42 +1,28 @@
-"""The purchase model: boosted trees for every window at once, fitted on counted cells.
+"""The purchase model: boosted trees for every window at once, fitted on counted inputs.
 
-Counts are rounded down to a short list of levels (:data:`LEVELS`) and hours to whole hours; the
-weighted score and the cart ratio follow from the rounded counts. A window of two days then has
-fewer than two million different inputs, however many rows it has. Spark counts the rows of each
-such cell with a partial aggregate before the shuffle, so a model sees every training row while
-its task gets a table of bounded size. Scores are worked out once per cell as well.
+Many pairs have the same ten inputs. Spark counts the rows of each distinct combination with a partial
+aggregate before the shuffle, so a model sees every training row with its exact inputs, while its
+task gets only the distinct ones.
 
 All windows are fitted by one Spark job, one task per window. A lost task is fitted again and
-gives the same trees.
+gives the same trees. Rows are scored in all partitions, with the trees sent to every executor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from nextbuy.config import TreeSettings
-from nextbuy.functions.behavior import weighted_sum
 from nextbuy.operators import boosting
 from nextbuy.operators.features import MODEL_INPUTS
 
-RARE = (1, 2, 4)
-FREQUENT = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
-
-# The values that each count is rounded down to, besides 0.
-LEVELS = {
-    "view_cnt": FREQUENT,
-    "fav_cnt": RARE,
-    "cart_cnt": RARE,
-    "buy_cnt": RARE,
-    "last_day_view_cnt": FREQUENT,
-    "last_day_cart_cnt": RARE,
-    "last_day_buy_cnt": RARE,
-}
-CELL = [*LEVELS, "hours_to_pred"]
-
 # Windows are few but costly, so they are dealt over this many tasks, however small their tables.
 TASKS = 64
 
@@ -57,22 +43,9 @@ def feature_vectors(features: DataFrame) -> DataFrame:
     )
 
 
-def _rounded(name: str) -> Column:
-    if name not in LEVELS:
-        return F.floor(name).cast("int").alias(name)
-    reached = [F.when(F.col(name) >= level, level) for level in reversed(LEVELS[name])]
-    return F.coalesce(*reached, F.lit(0)).alias(name)
-
-
 def cells(features: DataFrame, *keys: str) -> DataFrame:
-    """Rows (``rows``) of every distinct (keys, rounded inputs)."""
-    return features.select(*keys, *map(_rounded, CELL)).groupBy(*keys, *CELL).agg(F.count("*").alias("rows"))
-
-
-def _with_inputs(counted: DataFrame) -> DataFrame:
-    """Add the two inputs that follow from the rounded counts."""
-    score = weighted_sum(*[F.col(c) for c in ("view_cnt", "fav_cnt", "cart_cnt", "buy_cnt")])
-    return counted.withColumn("weighted_score", score).withColumn("cart_ratio", F.col("cart_cnt") / (F.col("view_cnt") + 1.0))
+    """Rows (``rows``) of every distinct (keys, model inputs)."""
+    return features.groupBy(*keys, *MODEL_INPUTS).agg(F.count("*").alias("rows"))
 
 
 def fit_windows(train: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -82,7 +55,7 @@ def fit_windows(train: DataFrame, settings: TreeSettings) -> DataFrame:
     """
 
     def fit(window: pd.DataFrame) -> pd.DataFrame:
-        window = window.sort_values(["label", *CELL])  # the same trees whatever order the rows came in
+        window = window.sort_values(["label", *MODEL_INPUTS])  # the same trees whatever order the rows came in
         rows = window["rows"].to_numpy(float)
         inputs = window[MODEL_INPUTS].to_numpy(float)
         trees = boosting.boost(inputs, rows * window["label"].to_numpy(), rows, settings)
@@ -91,36 +64,49 @@ def fit_windows(train: DataFrame, settings: TreeSettings) -> DataFrame:
             columns=[c.split()[0] for c in TREES.split(", ")],
         )
 
-    counted = _with_inputs(cells(train, "label_day", "label")).repartition(TASKS, "label_day")
+    counted = cells(train, "label_day", "label").repartition(TASKS, "label_day")
     return counted.groupBy("label_day").applyInPandas(fit, TREES)
 
 
-def score_cells(trees: DataFrame, counted: DataFrame) -> DataFrame:
-    """Add ``score``, the probability of a purchase, to cells by the model of their ``model_day``."""
-    schema = f"model_day date, {', '.join(f'{c} int' for c in CELL)}, score double"
-
-    def score(inputs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if inputs.empty or model.empty:
-            return pd.DataFrame(columns=["model_day", *CELL, "score"])
-        ordered = model.sort_values("tree")
-        parts = [ordered[c] for c in ("input", "threshold", "left", "right", "value")]
-        margin = boosting.margins(inputs[MODEL_INPUTS].to_numpy(float), zip(*parts))
-        return inputs[["model_day", *CELL]].assign(score=1 / (1 + np.exp(-margin)))
-
-    distinct = _with_inputs(counted.select("model_day", *CELL).distinct()).repartition(TASKS, "model_day")
-    models = trees.repartition(TASKS, "label_day").groupBy("label_day")
-    scores = distinct.groupBy("model_day").cogroup(models).applyInPandas(score, schema)
-    return counted.join(scores, ["model_day", *CELL])
+def _packed(trees: DataFrame) -> dict:
+    """Per label day its trees in order: where each starts, and the nodes of all end to end."""
+    parts = ["input", "threshold", "left", "right", "value"]
+    table = trees.select("label_day", "tree", *parts).toArrow().sort_by([("label_day", "ascending"), ("tree", "ascending")]).combine_chunks()
+    days, models = np.array(table["label_day"].to_pylist(), object), {}
+    for day in set(days):
+        (of_day,) = np.nonzero(days == day)
+        rows = table.slice(int(of_day[0]), len(of_day))
+        sizes = rows["input"].combine_chunks().value_lengths().to_numpy()
+        models[day] = (np.append(0, np.cumsum(sizes)), [rows[c].combine_chunks().flatten().to_numpy() for c in parts])
+    return models
+
+
+def _score(models):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            days = np.array(batch["model_day"].to_pylist(), object)
+            inputs = np.column_stack([batch[c].to_numpy(zero_copy_only=False).astype(float) for c in MODEL_INPUTS])
+            scores = np.full(len(days), np.nan)
+            for day in set(days) & set(models.value):
+                starts, nodes = models.value[day]
+                (own,) = np.nonzero(days == day)
+                distinct, which = np.unique(inputs[own], axis=0, return_inverse=True)
+                trees = ([part[a:b] for part in nodes] for a, b in zip(starts[:-1], starts[1:]))
+                scores[own] = (1 / (1 + np.exp(-boosting.margins(distinct, trees))))[which.ravel()]
+            scored = pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+            yield scored.filter(pa.array(~np.isnan(scores)))
+
+    return score
 
 
 def score_rows(trees: DataFrame, features: DataFrame) -> DataFrame:
-    """Add ``score`` to feature rows by the model of their ``model_day``.
+    """Add ``score``, the probability of a purchase, to feature rows by the model of their ``model_day``.
 
-    Spark broadcasts the scores of the cells while they are small, and splits frequent cells otherwise.
+    Rows of a day without a model are left out. Rows with like inputs are brought together first, so
+    that each distinct input is scored about once.
     """
-    places = [_rounded(c).alias(f"_{c}") for c in CELL]
-    scores = score_cells(trees, cells(features, "model_day")).select(
-        "model_day", *[F.col(c).alias(f"_{c}") for c in CELL], "score"
-    )
-    keys = ["model_day", *[f"_{c}" for c in CELL]]
-    return features.select("*", *places).join(scores, keys).drop(*keys)
+    spark = features.sparkSession
+    tasks = max(TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    models = spark.sparkContext.broadcast(_packed(trees))
+    schema = StructType([*features.schema.fields, StructField("score", DoubleType())])
+    return features.repartitionByRange(tasks, "model_day", *MODEL_INPUTS).mapInArrow(_score(models), schema)

@@ -168,7 +168,7 @@ def backtest(inputs: Inputs, trees: DataFrame) -> DataFrame:
     """
     counted = model.cells(inputs.training_windows, "label_day", "label").withColumn("model_day", F.col("label_day"))
     windows = trees.select("label_day").distinct()
-    return best_thresholds(threshold_sweep(model.score_cells(trees, counted), windows, inputs.preset.grid, F.col("rows")))
+    return best_thresholds(threshold_sweep(model.score_rows(trees, counted), windows, inputs.preset.grid, F.col("rows")))
 
 
 def _metrics(spark: SparkSession, tables: str, preset: Preset) -> DataFrame:

@@ -58,6 +58,18 @@ def test_model_learns_a_planted_signal(spark):
     assert by[True]["mean"] > by[False]["mean"] + 0.3
 
 
+def test_close_counts_stay_apart(spark):
+    """Pairs that differ by one view or one cart, with opposite outcomes, get opposite scores."""
+    for column, low in (("view_cnt", 4), ("view_cnt", 70), ("cart_cnt", 2), ("cart_cnt", 5)):
+        rows = _rows(spark, 200).withColumn("label", (F.col("user_id") % 2).cast("int"))
+        rows = rows.withColumns({c: F.lit(0.0 if c in ("weighted_score", "cart_ratio", "hours_to_pred") else 0).cast(rows.schema[c].dataType) for c in MODEL_INPUTS})
+        rows = rows.withColumn(column, F.lit(low) + F.col("label").cast("bigint"))
+        trees = model.fit_windows(rows, TreeSettings(trees=20, min_rows_per_leaf=5, feature_fraction=1.0))
+        scored = model.score_rows(trees, rows.withColumn("model_day", F.col("label_day")))
+        means = {r["label"]: r["score"] for r in scored.groupBy("label").agg(F.avg("score").alias("score")).collect()}
+        assert means[1] > 0.6 and means[0] < 0.4
+
+
 def test_windows_fit_separately(spark):
     one = _rows(spark, 200, 1)
     two = _rows(spark, 200, 2).withColumn("label_day", F.lit(dt.date(2014, 12, 11)))
