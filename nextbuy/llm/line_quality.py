@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from nextbuy.llm.tables import read_table
 from nextbuy.llm.words import Words, non_space, text_blocks
@@ -187,16 +188,20 @@ def _score(model):
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, "text"):
                 scores = model.scores(*line_features(data, offsets))
-                yield pa.record_batch({"doc_id": rows["doc_id"], "score": scores})
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64())], [*rows.schema.names, "line_score"])
 
     return score
 
 
+def scored(docs: DataFrame, model: LineModel) -> DataFrame:
+    """The rows of ``docs`` with the score of their text as ``line_score``."""
+    return docs.mapInArrow(_score(model), StructType([*docs.schema.fields, StructField("line_score", DoubleType())]))
+
+
 def quality(docs: DataFrame, model: LineModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): ``score``, 0 to 1, and ``predicted``, 1 if it
     reaches ``threshold``. Null, empty and blank-line-only texts score 0."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scores = docs.select("doc_id", "text").mapInArrow(_score(model), f"doc_id {kind}, score double")
+    scores = scored(docs.select("doc_id", "text"), model).select("doc_id", F.col("line_score").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -213,7 +218,6 @@ def quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that the quality model accepts; rows without an id are dropped."""
+    """The documents that the quality model accepts, each row judged by its own text."""
     model = fit_quality(read_table(spark, tables, "labels").where(~held_out()), docs)
-    low = quality(docs, model).where("predicted = 0").select("doc_id")
-    return docs.where("doc_id is not null").join(low, "doc_id", "left_anti").select(docs.columns)
+    return scored(docs, model).where(F.col("line_score") >= THRESHOLD).select(docs.columns)

@@ -75,14 +75,19 @@ def source_name() -> Column:
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
 
 
+def row_draw(seed: int) -> Column:
+    """The place of a row in the draw, which also tells rows without a ``doc_id`` apart."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def mixture(docs: DataFrame, block: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
     """How many words the mix takes from each document, repeats counted.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (of the source)
-    and ``taken``, at most three times ``size``. The same input and seed give the same mix. Null
+    ``taken``, at most three times ``size``, and ``draw`` (:func:`row_draw`). The same input and seed give the same mix. Null
     and empty texts have no words and give none; a null source is a source of its own.
     """
-    sizes = kept(docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")), "sizes")
+    sizes = kept(docs.select("doc_id", "source", word_count("text").alias("size"), row_draw(seed).alias("draw")), "sizes")
     targets = kept(source_targets(sizes), "targets")
     seats = F.round(F.sum("target").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) / block)
     sources = apportion(targets.withColumns({"claim": F.col("target"), "seats": seats.cast("long"), "name": source_name()}), [], ["name"])
@@ -102,19 +107,19 @@ def mixture(docs: DataFrame, block: int = BLOCK_WORDS, shard_words: int = SHARD_
     laps = F.floor(words / F.greatest("shard_size", F.lit(1)))
     rest = words - laps * F.col("shard_size")
     taken = laps * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - (F.col("stop") - F.col("size"))))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), "draw")
 
 
 def mixture_report(spark: SparkSession, tables: str) -> DataFrame:
     """The mix of all documents."""
-    return mixture(read_table(spark, tables, "documents")).drop("source")
+    return mixture(read_table(spark, tables, "documents")).drop("source", "draw")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the mix takes words from, with how many of each (``words_taken``).
 
     A taker reads a document's text from the start, and again from the start where it takes more
-    words than the text has. Rows without a ``doc_id`` take no part.
+    words than the text has. Rows without a ``doc_id`` take part like all others.
     """
-    taken = mixture(docs.where("doc_id is not null")).where("taken > 0").select("doc_id", F.col("taken").alias("words_taken"))
-    return docs.drop("words_taken").join(taken.groupBy("doc_id").agg(F.max("words_taken").alias("words_taken")), "doc_id")
+    taken = mixture(docs).where("taken > 0").groupBy(F.col("draw").alias("_draw")).agg(F.max("taken").alias("words_taken"))
+    return docs.drop("words_taken").withColumn("_draw", row_draw(SEED)).join(taken, "_draw").drop("_draw")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from nextbuy.llm.benchmark_overlap import benchmark_overlap, covered
 from nextbuy.llm.language import fit_filters, identify
-from nextbuy.llm.line_quality import LineModel, fit_quality, quality
-from nextbuy.llm.mixture import apportion, mixture
+from nextbuy.llm.line_quality import LineModel, drop_low_quality, fit_quality, quality
+from nextbuy.llm.mixture import apportion, mixed, mixture
 from nextbuy.llm.secrets import KINDS, find_secrets, redact_secrets
 
 
@@ -99,6 +99,18 @@ def test_quality_separates_held_out_documents(spark):
     assert got[900] == got[901] == (0, 0.0)
 
 
+def test_rows_without_an_id_are_judged_by_their_text(spark, scratch):
+    draw = random.Random(13)
+    good = lambda: ".\n".join(" ".join(sentence(draw, 12)) for _ in range(4))
+    bad = lambda: "\n".join(" ".join(w + "$$%" for w in sentence(draw, 12)) for _ in range(5))
+    rows = [(k if k < 80 else None, bad() if k % 4 == 0 else good(), "en", "s", 0, "") for k in range(88)]
+    spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(80)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    left = drop_low_quality(spark, frame(spark, rows), scratch)
+    wanted = {r[1] for k, r in enumerate(rows) if k >= 80 and k % 4}
+    assert {r["text"] for r in left.where("doc_id is null").collect()} == wanted
+    assert {r["text"] for r in mixed(spark, left, scratch).where("doc_id is null").collect()} == wanted
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     claims = {"a": 53000.0, "b": 24000.0, "c": 23000.0, "d": 0.0, "e": 40.0}
     for seats in (0, 1, 7, 100):
