@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,8 +125,7 @@ def _predict(filters):
                 found = np.hstack([model.matches(grams, offsets), np.zeros((len(rows), 1))])
                 best = found.argmax(axis=1)
                 score = found[np.arange(len(rows)), best] / np.maximum(found.sum(axis=1), 1e-9)
-                plain = np.flatnonzero(score < 0.5)
-                silent = [k for k in plain.tolist() if not any(map(str.isalpha, rows["text"][k].as_py()))]
+                silent = ~pc.match_substring_regex(rows["text"].fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
                 best[silent], score[silent] = len(model.names), 0
                 yield pa.record_batch({"doc_id": rows["doc_id"], "lang_pred": pa.array(names[best], pa.string()), "score": np.clip(score, 0, 1)})
 

@@ -67,6 +67,13 @@ def test_languages_are_told_apart(spark):
     assert identify(frame(spark, []), fit_filters(frame(spark, []))).count() == 0
 
 
+def test_text_without_letters_has_no_language(spark):
+    rows = [(k, "« 12 » abcd" if k % 2 else "efgh", "one" if k % 2 else "two", "s", 0, "") for k in range(40)]
+    asked = [(1, "« 12 »", None, None, 0, ""), (2, "« abcd »", None, None, 0, "")]
+    got = {r["doc_id"]: (r["lang_pred"], r["score"] > 0) for r in identify(frame(spark, asked), fit_filters(frame(spark, rows))).collect()}
+    assert got == {1: ("und", False), 2: ("one", True)}
+
+
 def test_line_chances_equal_enumeration():
     draw = np.random.default_rng(1)
     model = LineModel(draw.normal(size=4), draw.normal(size=(2, 2)), np.array([1.0, 0.0]))
