@@ -25,7 +25,7 @@ LEAST_CHANCE = 0.01  # so many random tokens are taken for ordinary ones by the
 GROUPS = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 SPANS = "array<struct<start:int,kind:int,stop:int>>"
 # Each encoding, by the first pattern that a token fits, its characters in order of value, and the least
-# share of neighbours from different groups. Of the identifiers and paths in Python's own sources 1 to 3%
+# share of neighbours from different groups. Of the identifiers and paths in Python's own sources up to 3%
 # reach the share for base64 and pass the battery, of random strings 90 to 97%.
 DIGITS, SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (
