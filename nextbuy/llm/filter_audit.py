@@ -32,8 +32,6 @@ SYMBOLS = b"#$%&*|"
 BATCHES = 4
 BUCKET_TEXTS = 5000
 NO_ID = 2**63 - 1
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 GROUP = ["mask", "part", "good", "toxic"]
 TEXT = ["text_a", "text_b"]  # two hashes that stand for a text
@@ -102,9 +100,9 @@ def audit_stream(stream: DataFrame, labels: DataFrame, output: str, buckets: int
     Null texts are empty, and a null source is the part "". A document is good or toxic if any of its
     ``labels`` (doc_id, quality, toxic) says so. Rows that repeat the smallest id of a text all count as
     its first; rows without an id count as later than all others. The query ends when all files are read
-    and goes on from its saved progress when started again, with the same number of ``buckets`` of texts.
+    and goes on from its saved progress when started again, with the same number of ``buckets`` of texts. The
+    state takes about 60 bytes a text, in executor memory or where the session's state store keeps it.
     """
-    spark = stream.sparkSession
     text = F.coalesce("text", F.lit(""))
     judged = stream.select(
         F.col("doc_id").cast("long").alias("doc_id"), *(F.xxhash64(F.lit(k), text).alias(c) for k, c in enumerate(TEXT)),
@@ -126,13 +124,8 @@ def audit_stream(stream: DataFrame, labels: DataFrame, output: str, buckets: int
         sums = batch.groupBy(*GROUP).agg(F.sum("change").alias("change")).where("change <> 0")
         sums.coalesce(1).write.mode("overwrite").parquet(os.path.join(output, "counts", f"batch={batch_id}"))
 
-    store = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
-        writer = changes.writeStream.outputMode("update").option("checkpointLocation", os.path.join(output, "progress"))
-        return writer.trigger(availableNow=True).foreachBatch(add).start()
-    finally:
-        spark.conf.set(STATE_STORE, store)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", os.path.join(output, "progress"))
+    return writer.trigger(availableNow=True).foreachBatch(add).start()
 
 
 def interactions(counts: DataFrame) -> DataFrame:
