@@ -41,6 +41,7 @@ FRAGMENTS = (
     "daily_activity",
     "readable_log_before_last_day",
     "last_day_target_purchases",
+    "dated_log",
 )
 
 

@@ -70,7 +70,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, checkpoint: str, batch_fn=None, mode: str = "append", once: bool = True,
+def start_stream(stream: DataFrame, checkpoint: str, batch_fn=None, mode: str = "append", once: bool = True,
            sink: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -79,14 +79,14 @@ def _start(stream: DataFrame, checkpoint: str, batch_fn=None, mode: str = "appen
     return writer.format("parquet").start(sink)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str] | None = None) -> None:
     """Write one micro-batch's rows under its id, replacing a replayed batch's earlier write."""
     out = df.withColumn("batch", F.lit(batch_id).cast("bigint"))
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*(partitions or []), "batch").parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str, with_batch: bool = True) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str, with_batch: bool = True) -> DataFrame:
     """The table at ``path``, or an empty one when no batch has written it yet."""
     try:
         return spark.read.parquet(path)
@@ -119,11 +119,11 @@ def ingest_log(spark: SparkSession, stream: DataFrame, items: DataFrame, output:
             as_text("user_id").alias("user_id"), as_text("item_id").alias("item_id"),
             "behavior_type", "time", "date", "item_category",
         )
-        _write_batch(cleaned, os.path.join(output, "clean"), batch_id)
-        _write_batch(parsed.where(F.col("_time").isNull()).drop("_time"), os.path.join(output, "quarantine"), batch_id)
+        write_batch(cleaned, os.path.join(output, "clean"), batch_id)
+        write_batch(parsed.where(F.col("_time").isNull()).drop("_time"), os.path.join(output, "quarantine"), batch_id)
         df.unpersist()
 
-    return _start(stream, os.path.join(output, "_progress"), batch, once=once)
+    return start_stream(stream, os.path.join(output, "_progress"), batch, once=once)
 
 
 def ingest_behavior_log_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -135,12 +135,12 @@ def ingest_behavior_log_stream(spark: SparkSession, tables: str, output: str | N
 
 def read_clean_table(spark: SparkSession, output: str) -> DataFrame:
     schema = "user_id string, item_id string, behavior_type int, time timestamp_ntz, date date, item_category bigint"
-    return _read_or_empty(spark, os.path.join(output, "clean"), schema).drop("batch")
+    return read_or_empty(spark, os.path.join(output, "clean"), schema).drop("batch")
 
 
 def read_quarantine_table(spark: SparkSession, output: str) -> DataFrame:
     schema = LOG_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
-    return _read_or_empty(spark, os.path.join(output, "quarantine"), schema).drop("batch")
+    return read_or_empty(spark, os.path.join(output, "quarantine"), schema).drop("batch")
 
 
 # ---------------------------------------------------------------- hourly profile
@@ -155,14 +155,14 @@ def hourly_profile_stream(spark: SparkSession, stream: DataFrame, output: str, o
         # Complete mode: every batch carries the whole profile (at most 24 rows).
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(output, "profile"))
 
-    return _start(counts, os.path.join(output, "_progress"), batch, mode="complete", once=once)
+    return start_stream(counts, os.path.join(output, "_progress"), batch, mode="complete", once=once)
 
 
 def streaming_hourly_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Rows per hour of day, kept current as the log streams in."""
     output = output or run_folder(spark, "hourly-stream")
     run_until_caught_up(hourly_profile_stream(spark, read_log_stream(spark, tables), output))
-    return _read_or_empty(spark, os.path.join(output, "profile"), "hour int, count bigint", with_batch=False)
+    return read_or_empty(spark, os.path.join(output, "profile"), "hour int, count bigint", with_batch=False)
 
 
 # ---------------------------------------------------------------- daily pair activity
@@ -191,7 +191,7 @@ DAILY_SCHEMA = (
 
 def read_daily_table(spark: SparkSession, output: str) -> DataFrame:
     """Current per-day pair counts: the latest row of every (date, user, item)."""
-    changes = _read_or_empty(spark, os.path.join(output, "daily"), DAILY_SCHEMA)
+    changes = read_or_empty(spark, os.path.join(output, "daily"), DAILY_SCHEMA)
     daily = latest_per_key(changes, DAILY_KEY)
     return daily.select(
         *DAILY_KEY, "view_cnt", "fav_cnt", "cart_cnt", "buy_cnt", "other_cnt",
@@ -211,12 +211,12 @@ def daily_activity_stream(spark: SparkSession, stream: DataFrame, output: str, o
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         # Partitioned by date too, so readers of a few days touch only those days' files.
-        _write_batch(df, os.path.join(output, "daily"), batch_id, ["date"])
+        write_batch(df, os.path.join(output, "daily"), batch_id, ["date"])
         if after_batch is not None:
             after_batch(df, batch_id)
         df.unpersist()
 
-    return _start(_daily_counts(stream), os.path.join(output, "_progress"), batch, mode="update", once=once)
+    return start_stream(_daily_counts(stream), os.path.join(output, "_progress"), batch, mode="update", once=once)
 
 
 def streaming_daily_pair_activity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -240,7 +240,7 @@ def purchase_pairs_stream(spark: SparkSession, stream: DataFrame, output: str, o
         .select(F.to_date("time").alias("date"), as_text("user_id").alias("user_id"), as_text("item_id").alias("item_id"))
         .dropDuplicates(DAILY_KEY)
     )
-    return _start(pairs, os.path.join(output, "_progress"), once=once, sink=os.path.join(output, "pairs"))
+    return start_stream(pairs, os.path.join(output, "_progress"), once=once, sink=os.path.join(output, "pairs"))
 
 
 def streaming_purchase_pairs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -265,22 +265,22 @@ def cart_targets_stream(spark: SparkSession, stream: DataFrame, items: DataFrame
         df = df.persist()
         carts = df.where(F.col("behavior_type") == CART).select(*DAILY_KEY).distinct()
         carts = carts.join(targets, "item_id", "left_semi").select(*DAILY_KEY)
-        _write_batch(carts, os.path.join(output, "carts"), batch_id, ["date"])
-        _write_batch(df.agg(F.max("date").alias("max_date")), os.path.join(output, "days"), batch_id)
+        write_batch(carts, os.path.join(output, "carts"), batch_id, ["date"])
+        write_batch(df.agg(F.max("date").alias("max_date")), os.path.join(output, "days"), batch_id)
         df.unpersist()
         latest = spark.read.parquet(os.path.join(output, "days")).agg(F.max("max_date")).first()[0]
-        carts_so_far = _read_or_empty(spark, os.path.join(output, "carts"), "user_id bigint, item_id bigint, date date")
+        carts_so_far = read_or_empty(spark, os.path.join(output, "carts"), "user_id bigint, item_id bigint, date date")
         listed = carts_so_far.where(F.col("date") == F.lit(latest))
         listed.select("user_id", "item_id").distinct().write.mode("overwrite").parquet(os.path.join(output, "listing"))
 
-    return _start(parsed, os.path.join(output, "_progress"), batch, once=once)
+    return start_stream(parsed, os.path.join(output, "_progress"), batch, once=once)
 
 
 def streaming_last_day_cart_targets(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Target pairs carted on the latest day seen, kept current as the log streams in."""
     output = output or run_folder(spark, "cart-stream")
     run_until_caught_up(cart_targets_stream(spark, read_log_stream(spark, tables), load_items(spark, tables), output))
-    listed = _read_or_empty(spark, os.path.join(output, "listing"), "user_id bigint, item_id bigint", with_batch=False)
+    listed = read_or_empty(spark, os.path.join(output, "listing"), "user_id bigint, item_id bigint", with_batch=False)
     return listed.select(as_text("user_id").alias("user_id"), as_text("item_id").alias("item_id"))
 
 
@@ -305,8 +305,8 @@ def window_features_stream(spark: SparkSession, stream: DataFrame, items: DataFr
         lo = label_days[0] - dt.timedelta(days=window_days)
         daily = read_daily_table(spark, output).where(F.col("date").between(F.lit(lo), F.lit(label_days[-1])))
         rows = features_from_daily(daily, catalog, label_days, window_days)
-        _write_batch(rows, os.path.join(output, "features"), batch_id, ["label_day"])
-        _write_batch(changed.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date")),
+        write_batch(rows, os.path.join(output, "features"), batch_id, ["label_day"])
+        write_batch(changed.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date")),
                      os.path.join(output, "bounds"), batch_id)
 
     return daily_activity_stream(spark, stream, output, once=once, after_batch=after)
