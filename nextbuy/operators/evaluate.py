@@ -118,3 +118,23 @@ def trailing_threshold(metrics: DataFrame, windows: int = 3) -> DataFrame:
 def mean_f1(metrics: DataFrame) -> DataFrame:
     """Unweighted mean of the best F1 over all windows, and how many there are."""
     return metrics.agg(F.avg("f1").alias("f1"), F.count("*").alias("windows"))
+
+
+def feature_auc(counted: DataFrame, inputs: list[str]) -> DataFrame:
+    """Per window and input, how often a buyer's value is above another pair's; equal values count one half.
+
+    ``counted`` holds ``label_day, label``, the inputs and ``rows``, the number of pairs with these values.
+    Each input's values are counted once and put in order, so no two pairs are ever compared. Null without
+    rows of both labels. ``positives`` counts a window's buyers.
+    """
+    values = F.explode(F.map_from_arrays(F.array(*map(F.lit, inputs)), F.array(*(F.col(c).cast("double") for c in inputs))))
+    side = lambda label: F.sum(F.when(F.col("label") == label, F.col("rows")).otherwise(0))
+    counts = counted.select("label_day", "label", "rows", values.alias("feature", "value")).groupBy("label_day", "feature", "value").agg(
+        side(1).alias("pos"), side(0).alias("neg")
+    )
+    lower = Window.partitionBy("label_day", "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(lower), F.lit(0)) + F.col("neg") / 2
+    pairs = F.sum("pos") * F.sum("neg")
+    return counts.withColumn("won", F.col("pos") * below).groupBy("label_day", "feature").agg(
+        F.when(pairs > 0, F.sum("won") / pairs).alias("auc"), F.sum("pos").alias("positives")
+    )

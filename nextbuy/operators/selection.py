@@ -80,3 +80,16 @@ def submission_f1(picks: DataFrame, bought: DataFrame) -> DataFrame:
         .otherwise(F.lit(0.0))
         .alias("f1"),
     )
+
+
+def compare_pairs(sides: dict[str, DataFrame]) -> DataFrame:
+    """Each distinct pair of two selections with where it was found: ``both``, or the name of the only one.
+
+    Grouping the union takes missing identifiers as equal, which a join on them would not.
+    """
+    first, second = sides
+    tagged = sides[first].select(*PAIR, F.lit(first).alias("found_in")).unionByName(
+        sides[second].select(*PAIR, F.lit(second).alias("found_in"))
+    )
+    low, high = F.min("found_in"), F.max("found_in")
+    return tagged.groupBy(*PAIR).agg(F.when(low == high, low).otherwise("both").alias("found_in"))

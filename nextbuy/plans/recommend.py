@@ -55,6 +55,11 @@ def recommend_next_day_variant(spark: SparkSession, tables: str, output: str | N
     return recommend(spark, tables, VARIANT, output)
 
 
+def compare_submissions(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pairs the submissions of the two presets share, and which only one of them has."""
+    return selection.compare_pairs({preset.name: recommend(spark, tables, preset) for preset in (FINAL, VARIANT)})
+
+
 def recommend_stand_in(spark: SparkSession, tables: str, preset: Preset, output: str | None = None) -> DataFrame:
     """The whole run of ``preset`` with the stand-in score ``s / (1 + s)`` in place of the model."""
     inputs = Inputs(spark, tables, preset, keep=True)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import FINAL, VARIANT, Preset
 from nextbuy.operators import model, sampling
-from nextbuy.operators.evaluate import best_thresholds, threshold_sweep
-from nextbuy.operators.features import LABELLED_COLUMNS
+from nextbuy.operators.evaluate import best_thresholds, feature_auc, threshold_sweep
+from nextbuy.operators.features import LABELLED_COLUMNS, MODEL_INPUTS
 from nextbuy.operators.profile import score_summary
 from nextbuy.plans.inputs import Inputs, published
 from nextbuy.session import reuse, run_folder
@@ -38,6 +38,13 @@ def eligible_days(inputs: Inputs) -> list:
     return days
 
 
+def feature_signal_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each of the model's inputs alone tells next-day buyers from the rest, in every eligible window."""
+    inputs = Inputs(spark, tables)
+    signal = feature_auc(model.cells(inputs.training_windows, "label_day", "label"), MODEL_INPUTS)
+    return signal.where(F.col("positives") >= inputs.preset.min_positives).drop("positives")
+
+
 def eligible_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Training windows with at least 5 positives, with their class counts."""
     return eligible(Inputs(spark, tables))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from helpers import rows_of
 from nextbuy.operators import journeys, trends, window_study
+from nextbuy.operators.selection import compare_pairs
 from nextbuy.plans import behaviour
 from nextbuy.plans.inputs import Inputs, published
 
@@ -109,3 +110,12 @@ def test_a_pair_keeps_its_actions_by_age(spark):
     rows = log(spark, [(1, 5, 1, 24 * d) for d in range(9)] + [(1, 5, 4, 24 * 8)])
     pairs = window_study.activity_by_age(rows, hour(24 * 7).date(), hour(24 * 8).date())
     assert sorted(rows_of(pairs.select("label_day", "view", "age", "bought"))) == [(hour(24 * 7).date(), (1,) * 7, 1, False), (hour(24 * 8).date(), (1,) * 7, 1, True)]
+
+
+def test_selections_are_compared_with_missing_ids(spark):
+    one, two = ([(1, 5), (1, 5), (None, 5), (2, None)], [(1, 5), (None, 5), (3, 5)])
+    sides = {name: spark.createDataFrame(rows, "user_id bigint, item_id bigint") for name, rows in (("final", one), ("variant", two))}
+    got = {tuple(r)[:2]: r["found_in"] for r in compare_pairs(sides).collect()}
+    assert got == {(1, 5): "both", (None, 5): "both", (2, None): "final", (3, 5): "variant"}
+    same = compare_pairs({"final": sides["final"], "variant": sides["final"]})
+    assert {r["found_in"] for r in same.collect()} == {"both"} and same.count() == 3
