@@ -5,7 +5,9 @@ reach the similarity if they share a token among the first few of each, under *e
 all tokens; the candidates of the orders are intersected, and the pairs left are compared whole.
 All orders put frequent tokens last, by one count sketch over all documents and then by length
 (short words are common words), and differ in how they order the tokens that are left equal. The
-sketch only shapes the orders, so its errors cost time and never a link. A pair is dropped where
+sketch only shapes the orders, so its errors cost time and never a link. A second sketch, of all prefix
+tokens, never understates how often one occurs, so tokens that it finds once are dropped before the
+shuffle. Both sketches grow with the corpus, up to what every task can hold. A pair is dropped where
 the tokens after its first shared one are too few to reach the similarity.
 
 Copies come in large groups, whose pairs are never listed. First every document is compared
@@ -16,9 +18,11 @@ that only pairs from different components are candidates.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +35,8 @@ WORDS = 5
 PERCENT = 75
 ORDERS = {1: 3, 2: 2}  # seed of each order and its steps per doubling of a token's count
 MEAN_LETTERS = (3, 4, 5.5)
-FREQUENCIES = count_min.Shape(depth=1, bits=22, most=255)
+COUNT_BITS = (22, 26)  # least and most of both sketches; the most takes 64 MB, or 128 MB for repeats
+REPEAT_BITS = (22, 29)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -75,15 +80,62 @@ def _shingles_of(size: int):
     return shingles
 
 
-def prefix(tokens: np.ndarray, counts: np.ndarray, order: int, percent: int) -> np.ndarray:
+@dataclass(frozen=True)
+class Sketches:
+    """What is known of all shingles: about how often each occurs, and which prefix tokens may repeat."""
+
+    shape: count_min.Shape
+    counts: Broadcast
+    repeat_shape: count_min.Shape | None = None
+    repeats: Broadcast | None = None
+
+
+def sketch_bits(keys: float, bits: tuple[int, int]) -> int:
+    """Bits of a sketch that gives every key a cell, within the least and most of ``bits``."""
+    return int(np.clip(np.ceil(np.log2(max(keys, 1))), *bits))
+
+
+def fit_sketches(texts: DataFrame, shingles: int, documents: int, size: int, percent: int) -> Sketches:
+    """Sketches for ``texts`` with about this many ``shingles``, broadcast to all tasks."""
+    send = texts.sparkSession.sparkContext.broadcast
+    shape = count_min.Shape(depth=1, bits=sketch_bits(shingles / 8, COUNT_BITS), most=255)
+    found = Sketches(shape, send(count_min.counts(texts, _shingles_of(size), shape)))
+    prefixes = shingles * (100 - percent) / 100 + documents
+    repeat_shape = count_min.Shape(depth=2, bits=sketch_bits(2 * prefixes, REPEAT_BITS), most=2)
+    repeats = count_min.repeated_cells(texts, _prefix_tokens(found, size, percent), repeat_shape)
+    return replace(found, repeat_shape=repeat_shape, repeats=send(repeats))
+
+
+def prefix(tokens: np.ndarray, sketches: Sketches, order: int, percent: int) -> np.ndarray:
     """The first tokens of a set, in one global order, of which a similar set must share one."""
     many = len(tokens) + (-percent * len(tokens) // 100) + 1
-    seen = counts[FREQUENCIES.cells(tokens, 0)]
+    seen = sketches.counts.value[sketches.shape.cells(tokens, 0)]
     rank = (ORDERS[order] * np.log2(seen + 1.0)).astype(np.uint64) << np.uint64(58) | tokens >> np.uint64(62) << np.uint64(56)
     return tokens[np.argsort(rank | mix(tokens, 20 + order) >> np.uint64(8))[:many]]
 
 
-def _leaders(counts, size: int, percent: int):
+def _prefix_tokens(sketches: Sketches, size: int, percent: int):
+    """The prefix tokens of each text under any order, each once."""
+
+    def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, data, offsets in text_blocks(batch, "text"):
+            sets = [s for s in shingle_sets(data, offsets, size) if len(s)]
+            yield np.concatenate([np.empty(0, np.uint64), *(np.unique(np.concatenate([prefix(s, sketches, k, percent) for k in ORDERS])) for s in sets)])
+
+    return tokens
+
+
+def prefix_rows(sets: list[np.ndarray], sketches: Sketches, order: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All prefix tokens that may occur in another prefix, with the number of their set and their place in it."""
+    prefixes = [prefix(s, sketches, order, percent) if len(s) else s for s in sets]
+    many = np.array([len(p) for p in prefixes])
+    tokens = np.concatenate(prefixes)
+    keep = count_min.maybe_repeated(sketches.repeats.value, sketches.repeat_shape, tokens)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(many) - many, many)
+    return tokens[keep].view(np.int64), np.repeat(np.arange(len(sets)), many)[keep], place[keep]
+
+
+def _leaders(sketches: Sketches, size: int, percent: int):
     """Rows of all prefix tokens with their set's size and their place in it. Of the documents that
     share a token within a block of texts only one keeps its row, the one with fewest rarer tokens,
     as the original of edited copies has. The others give one row for each such ``leader``, with the number of tokens through which they may be similar to it."""
@@ -92,12 +144,9 @@ def _leaders(counts, size: int, percent: int):
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, "text"):
                 sets = shingle_sets(data, offsets, size)
-                prefixes = [prefix(s, counts.value, 1, percent) if len(s) else s for s in sets]
-                many = [len(p) for p in prefixes]
-                tokens = np.concatenate(prefixes).view(np.int64)
-                doc = np.repeat(rows["doc_id"].to_numpy(zero_copy_only=False), many)
-                n = np.repeat(np.array([len(s) for s in sets], np.int64), many)
-                place = np.concatenate([np.arange(m) for m in many])
+                tokens, owner, place = prefix_rows(sets, sketches, 1, percent)
+                doc = rows["doc_id"].to_numpy(zero_copy_only=False)[owner]
+                n = np.array([len(s) for s in sets], np.int64)[owner]
                 order = np.lexsort((doc, place, tokens))
                 tokens, doc, n, place = tokens[order], doc[order], n[order], place[order]
                 first = np.ones(len(tokens), bool)
@@ -119,19 +168,16 @@ def _leaders(counts, size: int, percent: int):
     return lead
 
 
-def _prefix_rows(counts, order: int, size: int, percent: int):
+def _component_rows(sketches: Sketches, order: int, size: int, percent: int):
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, "text"):
                 sets = shingle_sets(data, offsets, size)
-                prefixes = [prefix(s, counts.value, order, percent) if len(s) else s for s in sets]
-                many = [len(p) for p in prefixes]
+                token, owner, place = prefix_rows(sets, sketches, order, percent)
                 yield pa.record_batch({
-                    "token": np.concatenate(prefixes).view(np.int64),
-                    "doc_id": np.repeat(rows["doc_id"].to_numpy(zero_copy_only=False), many),
-                    "component": np.repeat(rows["component"].to_numpy(zero_copy_only=False), many),
-                    "n_shingles": np.repeat(np.array([len(s) for s in sets], np.int32), many),
-                    "place": np.concatenate([np.arange(n, dtype=np.int32) for n in many]),
+                    "token": token, "doc_id": rows["doc_id"].to_numpy(zero_copy_only=False)[owner],
+                    "component": rows["component"].to_numpy(zero_copy_only=False)[owner],
+                    "n_shingles": np.array([len(s) for s in sets], np.int32)[owner], "place": place.astype(np.int32),
                 })
 
     return tokens
@@ -165,15 +211,15 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
     must be an integer; rows without one are left out, and rows repeating a ``doc_id`` give one
     row, for the largest of their sets.
     """
-    spark = docs.sparkSession
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = kept(texts.mapInArrow(_set_summaries(size), "doc_id long, n_shingles long, mark_a long, mark_b long"), "sets")
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("n_shingles", "mark_a", "mark_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = kept(filled.join(classes.where("first <> last"), ["n_shingles", "mark_a", "mark_b"]).where("doc_id <> first").select("doc_id", "first"), "copies")
-    counts = spark.sparkContext.broadcast(count_min.counts(texts.select("text"), _shingles_of(size), FREQUENCIES))
+    total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
+    sketches = fit_sketches(texts.select("text"), *total, size, percent)
 
-    led = texts.mapInArrow(_leaders(counts, size, percent), "token long, doc_id long, n long, place long, leader long, likely long")
+    led = texts.mapInArrow(_leaders(sketches, size, percent), "token long, doc_id long, n long, place long, leader long, likely long")
     head = F.min(F.when(F.col("leader").isNull(), F.struct("place", "doc_id", "n"))).over(Window.partitionBy("token"))
     led = led.withColumn("head", head).selectExpr(
         "doc_id", "coalesce(leader, head.doc_id) AS leader",
@@ -191,18 +237,18 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
     groups = kept(connected(links), "groups")
 
     labelled = texts.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    candidates = pairs_of_orders(labelled, counts, size, percent).join(pairs, ["a", "b"], "left_anti")
+    candidates = pairs_of_orders(labelled, sketches, size, percent).join(pairs, ["a", "b"], "left_anti")
     more = similar_pairs(kept(candidates, "candidates"), texts, size, percent)
     ends = connected(links.unionAll(more).unionAll(copies.toDF("a", "b"))).toDF("doc_id", "component_id")
     rows = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return rows.join(ends, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def pairs_of_orders(labelled: DataFrame, counts, size: int, percent: int) -> DataFrame:
+def pairs_of_orders(labelled: DataFrame, sketches: Sketches, size: int, percent: int) -> DataFrame:
     """Pairs from different components that share a prefix token under every order."""
     found = None
     for order in ORDERS:
-        rows = labelled.mapInArrow(_prefix_rows(counts, order, size, percent), "token long, doc_id long, component long, n_shingles int, place int")
+        rows = labelled.mapInArrow(_component_rows(sketches, order, size, percent), "token long, doc_id long, component long, n_shingles int, place int")
         token = Window.partitionBy("token")
         rows = rows.withColumns({"low": F.min("component").over(token), "high": F.max("component").over(token)})
         rows = kept(rows.where("low <> high").drop("low", "high"), "prefixes")
