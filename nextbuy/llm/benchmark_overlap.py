@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm.tables import read_table
+from nextbuy.llm.tables import free_name, read_table
 from nextbuy.llm.words import Words, alphanumeric, lowered, text_blocks
 
 WINDOW = 10
@@ -191,6 +191,8 @@ def contamination_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that share no window with the benchmark; rows without an id are kept."""
-    hits = benchmark_overlap(docs, read_table(spark, tables, "benchmark")).where(F.size("spans") > 0)
-    return docs.join(hits.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents that share no window with the benchmark. Rows without an id are told apart by their text."""
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    hits = benchmark_overlap(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, tables, "benchmark"))
+    return keyed.join(hits.where(F.size("spans") > 0).select(F.col("doc_id").alias(key)), key, "left_anti").select(docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from nextbuy.llm.tables import read_table
+from nextbuy.llm.tables import free_name, read_table
 from nextbuy.llm.words import Words, non_space, text_blocks
 
 SAMPLE = 4000
@@ -183,25 +183,25 @@ def fit_quality(labelled: DataFrame, docs: DataFrame, sample: int = SAMPLE) -> L
     return fit_lines(lines[:, :-1], lines[:, -1], text_at, np.array([r["good"] for r in rows], bool))
 
 
-def _score(model):
+def _score(model, name: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, "text"):
                 scores = model.scores(*line_features(data, offsets))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64())], [*rows.schema.names, "line_score"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64())], [*rows.schema.names, name])
 
     return score
 
 
-def scored(docs: DataFrame, model: LineModel) -> DataFrame:
-    """The rows of ``docs`` with the score of their text as ``line_score``."""
-    return docs.mapInArrow(_score(model), StructType([*docs.schema.fields, StructField("line_score", DoubleType())]))
+def scored(docs: DataFrame, model: LineModel, name: str = "score") -> DataFrame:
+    """The rows of ``docs`` with the score of their text in the new column ``name``."""
+    return docs.mapInArrow(_score(model, name), StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def quality(docs: DataFrame, model: LineModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): ``score``, 0 to 1, and ``predicted``, 1 if it
     reaches ``threshold``. Null, empty and blank-line-only texts score 0."""
-    scores = scored(docs.select("doc_id", "text"), model).select("doc_id", F.col("line_score").alias("score"))
+    scores = scored(docs.select("doc_id", "text"), model).select("doc_id", "score")
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -220,4 +220,5 @@ def quality_report(spark: SparkSession, tables: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the quality model accepts, each row judged by its own text."""
     model = fit_quality(read_table(spark, tables, "labels").where(~held_out()), docs)
-    return scored(docs, model).where(F.col("line_score") >= THRESHOLD).select(docs.columns)
+    score = free_name(docs, "score")
+    return scored(docs, model, score).where(F.col(score) >= THRESHOLD).select(docs.columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nextbuy.llm.tables import kept, read_table
+from nextbuy.llm.tables import free_name, kept, read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
@@ -121,5 +121,6 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     A taker reads a document's text from the start, and again from the start where it takes more
     words than the text has. Rows without a ``doc_id`` take part like all others.
     """
-    taken = mixture(docs).where("taken > 0").groupBy(F.col("draw").alias("_draw")).agg(F.max("taken").alias("words_taken"))
-    return docs.drop("words_taken").withColumn("_draw", row_draw(SEED)).join(taken, "_draw").drop("_draw")
+    draw = free_name(docs, "draw")
+    taken = mixture(docs).where("taken > 0").groupBy(F.col("draw").alias(draw)).agg(F.max("taken").alias("words_taken"))
+    return docs.drop("words_taken").withColumn(draw, row_draw(SEED)).join(taken, draw).drop(draw)
