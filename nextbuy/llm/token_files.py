@@ -20,6 +20,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nextbuy.llm.tables import kept, read_table
-from nextbuy.llm.words import text_blocks
+from nextbuy.llm.words import Words, non_space, text_blocks
 from nextbuy.session import run_folder
 
 END_ID = 2
@@ -39,38 +40,73 @@ HEAD = 6
 NO_ID = -(2**63)
 FILE_BYTES = 64 << 20
 
-# Every character that the tokenizer's own split treats as white space. Text may be cut where white space
-# follows another character: no token reaches over such a place.
-SPACES = "\t-\r " + "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-CUT = re.compile(f"[^{SPACES}](?=[{SPACES}])")
-SPAN = 1 << 20
-KNOWN_PIECES = 1 << 19
+# UTF-8 bytes, as one number, of the white space beyond ASCII that the tokenizer's own split knows.
+WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+KNOWN_PIECES = 1 << 18
+
+# The tokenizer's own split makes two parts of such a piece, a Latin word and the symbols after it, so they can
+# go straight to its merges, which name every byte by a visible letter.
+PLAIN_WORD = re.compile(r"( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-/:-@\[-`{-~]*)")
+BYTE_NAMES = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+def byte_names(part: str) -> str:
+    """The letters that stand for the bytes of ``part`` in the tokenizer's merges."""
+    if part.isascii():
+        return part.replace(" ", chr(BYTE_NAMES[32]))
+    return part.encode().decode("latin-1").translate(BYTE_NAMES)
+
+
+def piece_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their ids: before white space that follows another character.
+
+    No token reaches over such a place. The ends of the texts are among the places.
+    """
+    ends = Words(data, offsets, non_space()).ends
+    last = [data[np.maximum(ends - k, 0)].astype(np.int64) << (8 * k - 8) for k in (1, 2, 3)]
+    wide = np.isin(last[0] + last[1], WIDE_SPACES) | np.isin(sum(last), WIDE_SPACES)
+    places = np.sort(np.concatenate([ends[~wide], offsets[1:]]), kind="stable")
+    return places[np.diff(places, prepend=0) > 0]
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece (a word with the space before it) and remembers frequent pieces."""
+    """Encodes each distinct piece of the texts (a word with the space before it) once, and remembers it."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of the text as little-endian uint32 values."""
-        out, at = [], 0
-        while at < len(text):
-            cut = CUT.search(text, at + SPAN)
-            to = cut.end() if cut else len(text)
-            pieces = PIECE.findall(text, at, to)
-            new = list(set(pieces).difference(self.known))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-            out.append(b"".join(map(self.known.__getitem__, pieces)))
-            if len(self.known) > KNOWN_PIECES:
-                self.known.clear()
-            at = to
-        return b"".join(out)
+        self.older: dict[str, bytes] = {}
+
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_PIECES:  # pieces not asked for again are forgotten next time
+            self.older, self.known = self.known, {}
+        missing = [piece for piece in pieces if piece not in self.known]
+        new = [piece for piece in missing if piece not in self.older]
+        self.known.update((piece, self.older[piece]) for piece in missing if piece in self.older)
+        model, others = self.tokenizer.model, []
+        for piece in new:
+            if word := PLAIN_WORD.fullmatch(piece):
+                ids = [token.id for part in word.groups() if part for token in model.tokenize(byte_names(part))]
+                self.known[piece] = pack_ids(f"<{len(ids)}I", *ids)
+            else:
+                others.append(piece)
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[piece] = pack_ids(f"<{len(found)}I", *found.ids)
+        return [self.known[piece] for piece in pieces]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each text has."""
+        ends = piece_ends(data, offsets)
+        buffers = [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(ends), buffers).dictionary_encode()
+        found = self._ids_of(pieces.dictionary.to_pylist())
+        sizes = np.array([len(x) // 4 for x in found], np.int64)
+        each = pieces.indices.to_numpy()
+        many = sizes[each]
+        before = np.concatenate([[0], np.cumsum(many)])
+        at = np.arange(before[-1]) + np.repeat((np.cumsum(sizes) - sizes)[each] - before[:-1], many)
+        return np.frombuffer(b"".join(found), "<u4")[at], np.diff(before[np.searchsorted(ends, offsets, "right")])
 
 
 @lru_cache(maxsize=1)
@@ -163,16 +199,14 @@ def chunks(content: np.ndarray) -> Iterator[Chunk]:
 
 
 def _encoded(tokenizer: str, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer)
         for batch in batches:
-            for rows, _, _ in text_blocks(batch, "text"):
-                found = [known.encode(text or "") + end for text in rows["text"].to_pylist()]
+            for rows, data, offsets in text_blocks(batch, "text"):
+                ids, sizes = known.encode(data, offsets)
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
                 doc_ids = rows["doc_id"].fill_null(NO_ID).to_numpy()
-                sizes = np.array([len(x) // 4 for x in found])
-                yield pa.record_batch({"chunk": pa.array([chunk(doc_ids, sizes, np.frombuffer(b"".join(found), "<u4"))], pa.binary())})
+                yield pa.record_batch({"chunk": pa.array([chunk(doc_ids, sizes + 1, ids)], pa.binary())})
 
     return encode
 
@@ -183,7 +217,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     The files, by their numbers, hold the documents in ascending ``doc_id`` order, each followed by
     ``end_id``. Null and empty texts have no other id. Rows that repeat a ``doc_id`` all stay, ordered
     by a hash of their texts, and rows without one come first. ``tokenizer`` is a file of the tokenizers
-    library for byte-level BPE, readable on every node. A file holds about ``file_bytes`` of text.
+    library for byte-level BPE without a normalizer, readable on every node. A file holds about ``file_bytes`` of text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -46,13 +46,15 @@ def test_pieces_encode_like_whole_texts(tokenizer, monkeypatch):
     draw = random.Random(2)
     spaces = " \t\n\x0b\x0c\r\x1c" + "".join(map(chr, (0x85, 0xA0, 0x2003, 0x2028, 0x3000, 0x200B)))
     texts = ["".join(draw.choice(spaces + "ab'st1.é日") for _ in range(draw.randint(0, 60))) for _ in range(500)]
+    texts += [" ".join("".join(draw.choices("aeinrst" + "".join(map(chr, range(0xC0, 0x100))), k=6)) + draw.choice(["", ".", "',&", "'s"]) for _ in range(2000))]
     texts += ["<|endoftext|> x<|endoftext|>", "it's  'tis", "w" * 3000, " " * 300]
     whole = plain(tokenizer)
     monkeypatch.setattr(token_files, "KNOWN_PIECES", 40)
-    for span in (7, 1 << 20):
-        monkeypatch.setattr(token_files, "SPAN", span)
-        known = PieceEncoder(tokenizer)
-        assert all(np.frombuffer(known.encode(t), "<u4").tolist() == whole(t) for t in texts)
+    known = PieceEncoder(tokenizer)
+    for some in (texts[:3], ["", *texts, ""], texts[100:110]):
+        data = np.frombuffer("".join(some).encode(), np.uint8)
+        ids, sizes = known.encode(data, np.cumsum([0, *(len(t.encode()) for t in some)]))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [whole(t) for t in some]
 
 
 def expected(rows, encode):
