@@ -58,3 +58,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def reuse(df: DataFrame) -> DataFrame:
     """Keep a table that several later stages read; lost blocks are rebuilt from lineage."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that later stages start from its files."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
