@@ -1,15 +1,21 @@
 """Find secrets in texts: known forms, and strings that pass for random characters.
 
-Known forms are matched by pattern. Other long tokens go through a battery of randomness tests for
-the encoding that their characters suggest: evenness of the characters (chi-squared), runs above
-and below the middle of the alphabet, and correlation of neighbours. Ordinary tokens, such as identifiers and paths, can pass these while they
-are short. But they are made of words and numbers, so they seldom change between capitals, small
-letters, digits and signs, which random ones do all the time. Each token is judged alone, whatever else
-the corpus holds.
+Known forms are matched by pattern. Every other long token that mixes letters and digits is compared with
+two models: random characters of the encoding that its characters suggest, and ordinary identifiers and
+paths. The ratio of its chances under the two is its evidence, which grows with its length. A token must also
+pass a battery of randomness tests: evenness of the characters (chi-squared), runs above and below the middle
+of the alphabet, and correlation of neighbours.
+
+An ordinary token has a ratio of at most 1 on average. So the share of false finds is held at ``FALSE_SHARE``
+by a step-up rule over the tokens of a text: the k-th largest ratio among n tokens must reach
+n / (k * ``FALSE_SHARE``). Every text is judged alone, so one leaked key is found whatever else the corpus holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +28,43 @@ ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 LEAST_CHANCE = 0.01  # so many random tokens are taken for ordinary ones by the battery
-GROUPS = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
+FALSE_SHARE = 0.01  # of the random-looking tokens reported in a text
 SPANS = "array<struct<start:int,kind:int,stop:int>>"
-# Each encoding, by the first pattern that a token fits, its characters in order of value, and the least
-# share of neighbours from different groups. Of the identifiers and paths in Python's own sources up to 3%
-# reach the share for base64 and pass the battery, of random strings 90 to 97%.
+# Each encoding, by the first pattern that a token fits, and its characters in order of value.
 DIGITS, SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (
-    ("hex", "^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef", 0.0),
-    ("base32", "^[A-Z2-7]+=*$", SMALL.upper() + "234567", 0.0),
-    ("base36", "^[0-9a-z]+$", DIGITS + SMALL, 0.2),
-    ("base64", "", SMALL.upper() + SMALL + DIGITS + "+/", 0.45),
+    ("hex", "^[0-9a-f]+$|^[0-9A-F]+$", "0123456789abcdef"),
+    ("base32", "^[A-Z2-7]+=*$", SMALL.upper() + "234567"),
+    ("base36", "^[0-9a-z]+$", DIGITS + SMALL),
+    ("base64", "", SMALL.upper() + SMALL + DIGITS + "+/"),
+)
+# Ordinary tokens, measured on the identifiers and paths in Python's own sources: how often a capital, small
+# letter, digit or sign (rows) is followed by each of these, and the percentage of each letter from a to z.
+FOLLOWED_BY = (
+    (0.638, 0.210, 0.043, 0.109),
+    (0.011, 0.812, 0.033, 0.144),
+    (0.020, 0.082, 0.788, 0.110),
+    (0.069, 0.763, 0.160, 0.008),
+)
+LETTER_SHARES = (
+    7.8, 1.5, 4.5, 4.6, 11.6, 1.9, 1.7, 1.7, 6.4, 0.2, 0.7, 3.7, 3.5, 5.9, 6.1, 4.3, 0.3, 5.4, 9.6, 10.5, 3.1, 1.1, 0.8, 1.1, 1.7, 0.3,
 )
+SIGNS = "+/_=-"
+SIGN_SHARE = 0.4
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda acc, x: acc + x)
+
+
+def neighbours(values: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """The sum of ``use`` over all pairs of neighbours."""
+    return total(F.zip_with(F.slice(values, F.lit(1), F.size(values) - 1), F.slice(values, F.lit(2), F.size(values)), use))
 
 
 def located(text: str, pattern: str, group: int = 0) -> Column:
@@ -64,40 +95,63 @@ def upper_tail(z: Column) -> Column:
 
 def chance_if_random(token: Column, alphabet: Column) -> Column:
     """How often a random string over ``alphabet`` looks at least as irregular as ``token``."""
-    plain = F.when(F.length(alphabet) == 16, F.lower(token)).otherwise(token)
+    clipped = lambda z: F.least(F.greatest(z, F.lit(-9.0)), F.lit(9.0))
+    one_sided = lambda z: -F.ln(upper_tail(clipped(z)))
+    two_sided = lambda z: -F.ln(2 * upper_tail(clipped(F.abs(z))))
     n, size = F.length(token).cast("double"), F.length(alphabet).cast("double")
-    letters = F.split(plain, "")
-    values = F.transform(letters, lambda c: F.position(c, alphabet).cast("double"))
-    total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda acc, x: acc + x)
-    squares = total(F.transform(F.array_distinct(letters), lambda c: F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2.0))))
-    uneven = (size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))
-
-    later, sooner = F.slice(values, F.lit(2), F.size(values)), F.slice(values, F.lit(1), F.size(values) - 1)
-    high = total(F.transform(values, lambda v: (v > size / 2).cast("double")))
-    changes = total(F.zip_with(sooner, later, lambda a, b: ((a > size / 2) != (b > size / 2)).cast("double")))
-    expected = 2 * high * (n - high) / n
-    runs = F.when(expected > 1, (changes - expected) / F.sqrt(expected * (expected - 1) / (n - 1))).otherwise(9.0)
-
-    mean = total(values) / n
-    spread = total(F.transform(values, lambda v: (v - mean) * (v - mean)))
-    together = total(F.zip_with(sooner, later, lambda a, b: (a - mean) * (b - mean)))
-    serial = F.when(spread > 0, (together / spread + 1 / n) * F.sqrt(n)).otherwise(9.0)
 
-    clipped = lambda z: F.least(F.greatest(z, F.lit(-9.0)), F.lit(9.0))
-    evidence = -(F.ln(upper_tail(clipped(uneven))) + F.ln(2 * upper_tail(clipped(F.abs(runs)))) + F.ln(2 * upper_tail(clipped(F.abs(serial)))))
-    evidence = F.greatest(evidence, F.lit(0.0))
-    return F.exp(-evidence) * (1 + evidence + evidence * evidence / 2)
+    def unevenness(plain: Column) -> Column:
+        squares = total(F.transform(F.array_distinct(F.split(plain, "")), lambda c: F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2.0))))
+        return one_sided((size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n)))
+
+    def runs(values: Column) -> Column:
+        changes = neighbours(values, lambda a, b: ((a > size / 2) != (b > size / 2)).cast("double"))
+        expected = bound(total(F.transform(values, lambda v: (v > size / 2).cast("double"))), lambda high: 2 * high * (n - high) / n)
+        return two_sided(bound(expected, lambda e: F.when(e > 1, (changes - e) / F.sqrt(e * (e - 1) / (n - 1))).otherwise(9.0)))
+
+    def serial(values: Column) -> Column:
+        centred = bound(total(values) / n, lambda mean: F.transform(values, lambda v: v - mean))
+        link = lambda d: bound(total(F.transform(d, lambda x: x * x)), lambda spread: F.when(spread > 0, (neighbours(d, lambda a, b: a * b) / spread + 1 / n) * F.sqrt(n)).otherwise(9.0))
+        return two_sided(bound(centred, link))
+
+    def battery(plain: Column) -> Column:
+        values = F.transform(F.split(plain, ""), lambda c: F.position(c, alphabet).cast("double"))
+        return F.greatest(unevenness(plain) + bound(values, lambda v: runs(v) + serial(v)), F.lit(0.0))
+
+    plain = F.when(size == 16, F.lower(token)).otherwise(token)
+    return bound(bound(plain, battery), lambda e: F.exp(-e) * (1 + e + e * e / 2))
+
+
+def evidence(token: Column, alphabet: Column) -> Column:
+    """The logarithm of how much likelier ``token`` is as random characters than as an ordinary token."""
+    letters = [log(share / sum(LETTER_SHARES)) for share in LETTER_SHARES]
+    chances = F.array(*map(F.lit, [*letters, *letters, *[log(1 / len(DIGITS))] * len(DIGITS), *[log(SIGN_SHARE)] * len(SIGNS)]))
+    follows = F.array(*[F.lit(log(share)) for row in FOLLOWED_BY for share in row])
+    places = F.transform(F.split(token, ""), lambda c: F.position(c, F.lit(SMALL.upper() + SMALL + DIGITS + SIGNS)) - 1)
+    group = lambda place: F.when(place < 26, 0).when(place < 52, 1).when(place < 62, 2).otherwise(3)
+    ordinary = lambda at: total(F.transform(at, lambda p: F.get(chances, p))) + bound(
+        F.transform(at, group), lambda groups: neighbours(groups, lambda a, b: F.get(follows, 4 * a + b))
+    )
+    return -F.length(token) * F.ln(F.length(alphabet)) - bound(places, ordinary) + log(len(FOLLOWED_BY))
 
 
 def random_looking(tokens: Column) -> Column:
-    """The tokens that mix letters and digits and pass for random characters of their encoding."""
-    mixed = F.filter(tokens, lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]"))
-    code = lambda t: F.coalesce(*[F.when(t["value"].rlike(e[1]), F.lit(k)) for k, e in enumerate(ENCODINGS)])
-    coded = F.transform(mixed, lambda t: F.struct(t["start"].alias("start"), t["stop"].alias("stop"), t["value"].alias("value"), code(t).alias("code")))
-    alphabets, shares = (F.array(*[F.lit(e[place]) for e in ENCODINGS]) for place in (2, 3))
-    changes = lambda value: (F.size(F.regexp_extract_all(value, F.lit(GROUPS), F.lit(0))) - 1) / (F.length(value) - 1)
-    lively = F.filter(coded, lambda t: changes(t["value"]) >= F.get(shares, t["code"]))
-    return F.filter(lively, lambda t: chance_if_random(t["value"], F.get(alphabets, t["code"])) >= LEAST_CHANCE)
+    """The tokens that mix letters and digits and are taken for random characters of their encoding."""
+    alphabet = lambda value: F.coalesce(*[F.when(value.rlike(pattern), F.lit(letters)) for _, pattern, letters in ENCODINGS])
+    judged = lambda t: bound(alphabet(t["value"]), lambda letters: F.struct(
+        t["start"].alias("start"), t["stop"].alias("stop"), t["value"].alias("value"), letters.alias("letters"), evidence(t["value"], letters).alias("evidence"),
+    ))
+
+    def reported(mixed: Column) -> Column:
+        # No rank asks for less than the last one does.
+        likely = F.filter(F.transform(mixed, judged), lambda t: t["evidence"] >= -log(FALSE_SHARE))
+        passed = F.filter(likely, lambda t: chance_if_random(t["value"], t["letters"]) >= LEAST_CHANCE)
+        asked = lambda nth: F.ln(F.size(mixed) / (FALSE_SHARE * (nth + 1))) - 1e-9
+        best_first = lambda found: F.sort_array(F.transform(found, lambda t: t["evidence"]), asc=False)
+        least = lambda found: F.array_min(F.filter(best_first(found), lambda e, nth: e >= asked(nth)))
+        return bound(passed, lambda found: bound(least(found), lambda e: F.filter(found, lambda t: t["evidence"] >= e)))
+
+    return bound(F.filter(tokens, lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]")), reported)
 
 
 def find_secrets(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import json
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 from corpus import documents, frame, sentence
@@ -140,3 +142,26 @@ def test_mix_meets_targets_and_repeats(spark):
     assert abs(sum({r["source"]: r["target"] for r in got.values()}.values()) - sum(r["size"] for r in got.values())) < 1e-6
     assert mixture(frame(spark, [])).count() == 0
     assert docs.select(F.count("*")).first()[0] == len(got)
+
+
+def test_few_ordinary_tokens_pass_for_random(spark):
+    # The random tokens are made up for the test; the ordinary ones are names and paths in Python's library.
+    files = sorted(Path(json.__file__).parent.parent.glob("*.py"))
+    names = {t for f in files for t in re.findall("[A-Za-z0-9+/_=-]{20,}", f.read_text("utf-8", "ignore")) if re.search("[0-9]", t) and re.search("[A-Za-z]", t)}
+    ordinary = sorted(t for t in names if not re.fullmatch("[0-9a-f]+|[0-9A-F]+", t))
+    draw = random.Random(4)
+    letters = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)]))
+    secret = ["".join(draw.choice(letters) for _ in range(n)) for n in range(20, 60) for _ in range(5)]
+    rows = [(k, f"see {t} here", "en", "s", 0, "") for k, t in enumerate(ordinary + secret)]
+    found = {r["doc_id"] for r in find_secrets(frame(spark, rows)).where("size(secrets) > 0").collect()}
+    assert len(ordinary) > 100 and sum(k < len(ordinary) for k in found) <= 0.02 * len(ordinary)
+    assert sum(k >= len(ordinary) for k in found) >= 0.93 * len(secret)
+
+
+def test_a_text_full_of_random_tokens(spark):
+    # The tokens are made up for the test, like those of a lock file.
+    draw = random.Random(9)
+    tokens = [base64.b64encode(draw.randbytes(24)).decode() for _ in range(10_000)]
+    [row] = find_secrets(frame(spark, [(1, "\n".join(tokens), "en", "s", 0, "")])).collect()
+    spans = [(s["start"], s["stop"]) for s in row["secrets"]]
+    assert set(spans) <= {(33 * k, 33 * k + 32) for k in range(10_000)} and len(spans) > 9_500
