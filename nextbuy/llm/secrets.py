@@ -73,19 +73,19 @@ def located(text: str, pattern: str, group: int = 0) -> Column:
     column, regex = F.col(text), F.lit(pattern)
     gaps = F.transform(F.split(column, pattern, -1), F.length)
     matches = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(column, regex, F.lit(0)).alias("match"), F.regexp_extract_all(column, regex, F.lit(group)).alias("value"))
-    kind = "array<struct<start:int,stop:int,value:string>>"
-    found = F.aggregate(
-        F.filter(matches, lambda m: m["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")),
+    matches = F.filter(matches, lambda m: m["match"].isNotNull())
+    starts = lambda ms: F.aggregate(
+        ms,
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("found")),
         lambda acc, m: F.struct(
-            (acc["at"] + m["gap"] + F.length(m["match"])).alias("at"),
-            F.array_append(acc["found"], F.struct(
-                (acc["at"] + m["gap"]).alias("start"), (acc["at"] + m["gap"] + F.length(m["match"])).alias("stop"), m["value"].alias("value"),
-            )).cast(kind).alias("found"),
+            (acc["at"] + m["gap"] + F.length(m["match"])).alias("at"), F.array_append(acc["found"], acc["at"] + m["gap"]).alias("found"),
         ),
         lambda acc: acc["found"],
     )
-    return F.when(column.rlike(pattern), found).otherwise(F.array().cast(kind))
+    found = bound(matches, lambda ms: F.zip_with(ms, starts(ms), lambda m, start: F.struct(
+        start.alias("start"), (start + F.length(m["match"])).alias("stop"), m["value"].alias("value"),
+    )))
+    return F.when(column.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,stop:int,value:string>>"))
 
 
 def upper_tail(z: Column) -> Column:
