@@ -23,7 +23,7 @@ from nextbuy.config import TreeSettings
 from nextbuy.operators import boosting
 from nextbuy.operators.features import MODEL_INPUTS
 
-# Windows are few but costly, so they are dealt over this many tasks, however small their tables.
+# Windows are few but costly. They are dealt over this many tasks by date, so each of up to 64 days has its own.
 TASKS = 64
 
 TREES = (
@@ -64,8 +64,9 @@ def fit_windows(train: DataFrame, settings: TreeSettings) -> DataFrame:
             columns=[c.split()[0] for c in TREES.split(", ")],
         )
 
-    counted = cells(train, "label_day", "label").repartition(TASKS, "label_day")
-    return counted.groupBy("label_day").applyInPandas(fit, TREES)
+    task = F.pmod(F.unix_date("label_day"), F.lit(TASKS))
+    counted = cells(train, "label_day", "label").withColumn("task", task).repartitionById(TASKS, "task")
+    return counted.groupBy("task", "label_day").applyInPandas(fit, TREES)
 
 
 def _packed(trees: DataFrame) -> dict:
@@ -103,10 +104,12 @@ def score_rows(trees: DataFrame, features: DataFrame) -> DataFrame:
     """Add ``score``, the probability of a purchase, to feature rows by the model of their ``model_day``.
 
     Rows of a day without a model are left out. Rows with like inputs are brought together first, so
-    that each distinct input is scored about once.
+    that each distinct input is scored about once. Ranges go on to the other columns, which spreads the rows of
+    very common inputs over several tasks.
     """
     spark = features.sparkSession
     tasks = max(TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     models = spark.sparkContext.broadcast(_packed(trees))
     schema = StructType([*features.schema.fields, StructField("score", DoubleType())])
-    return features.repartitionByRange(tasks, "model_day", *MODEL_INPUTS).mapInArrow(_score(models), schema)
+    others = [c for c in features.columns if c not in ("model_day", *MODEL_INPUTS)]
+    return features.repartitionByRange(tasks, "model_day", *MODEL_INPUTS, *others).mapInArrow(_score(models), schema)

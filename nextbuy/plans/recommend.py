@@ -30,7 +30,7 @@ def model_picks(inputs: Inputs) -> DataFrame:
     # Only target items can be recommended, so only their candidates are scored.
     targets = selection.restrict_to_targets(inputs.candidates, inputs.items)
     last = trees.agg(F.max("label_day")).first()[0]
-    scored = model.score_rows(trees, targets.withColumn("model_day", F.lit(last)))
+    scored = model.score_rows(trees.where(F.col("label_day") == last), targets.withColumn("model_day", F.lit(last)))
     return selection.score_or_cart(scored, float(threshold))
 
 

@@ -145,3 +145,12 @@ def test_walk_forward_agrees_with_the_holdout(spark):
     (held_out,) = recommend.holdout_model_f1(spark, data_dir("sf0.001"), quick).collect()
     assert tuple(held_out) == tuple(last)[:7]
     assert all(r["rule_picked_cnt"] <= r["picked_cnt"] and r["rule_hit_cnt"] <= r["hit_cnt"] for r in days)
+
+
+def test_every_window_is_fitted_in_its_own_task(spark):
+    days = [dt.date(2014, 11, 20) + dt.timedelta(days=d) for d in range(29)]
+    rows = [(day, k % 2, *[k] * len(MODEL_INPUTS)) for day in days for k in range(4)]
+    train = spark.createDataFrame(rows, ["label_day", "label", *MODEL_INPUTS])
+    trees = model.fit_windows(train, TreeSettings(trees=1))
+    tasks = trees.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("label_day").alias("days")).collect()
+    assert len(tasks) == 29 and {r["days"] for r in tasks} == {1}
