@@ -5,8 +5,8 @@ For label day ``L`` the window is the ``W`` days ``L-W .. L-1``; a (user, item)
 every log row is fanned out to the ``W`` label days whose window contains its date (and a
 purchase also to its own date, where it sets the label), then one grouped aggregate keyed by
 ``(label_day, user_id, item_id)`` yields counts, last-day counts, latest time and label
-together. That is a single shuffle for all windows and no join for the labels; the map-side
-partial aggregate folds repeated rows before anything crosses the network.
+together. That is a single shuffle for all windows and no join for the labels. The rows are
+brought together by pair before they are fanned out, so each crosses the network once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from nextbuy.config import BUY, CART, FAVOURITE, VIEW, WINDOW_DAYS
 from nextbuy.functions.behavior import flag, weight, weighted_sum
 from nextbuy.functions.times import hours_until
 from nextbuy.operators.clean import attach_category
+from nextbuy.session import gathered
 
 FEATURE_COLUMNS = [
     "label_day",
@@ -55,6 +56,9 @@ MODEL_INPUTS = [
 ]
 
 
+PAIR = ["user_id", "item_id"]
+
+
 def _days(d: dt.date, n: int) -> dt.date:
     return d + dt.timedelta(days=n)
 
@@ -145,6 +149,7 @@ def window_features(
     labelled: bool = True,
     weights: dict | None = None,
     whole_log: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Features of every pair and every label day from ``first_label_day`` to ``last_label_day``.
 
@@ -153,7 +158,7 @@ def window_features(
     on the label day; label days must then lie inside the log. ``whole_log`` says the label
     days span the whole log, so no row needs to be dropped by date before the fan-out. With
     no label days given, every label day whose window holds a row is built, partial windows at
-    both ends of the log included.
+    both ends of the log included. ``tasks`` is the number of tasks that the pairs are dealt to.
     """
     keep = ["user_id", "item_id", "behavior_type", "time"]
     if catalog is None:
@@ -163,7 +168,7 @@ def window_features(
         lo = _days(first_label_day, -window_days)
         hi = last_label_day if labelled else _days(last_label_day, -1)
         rows = log.where(F.col("date").between(F.lit(lo), F.lit(hi)))
-    fanned = rows.select(*keep, "date", F.explode(_offsets(window_days, labelled)).alias("offset")).withColumn(
+    fanned = gathered(rows.select(*keep, "date"), PAIR, tasks).select("*", F.explode(_offsets(window_days, labelled)).alias("offset")).withColumn(
         "label_day", F.date_add("date", F.col("offset"))
     )
     if first_label_day is not None:
@@ -213,14 +218,15 @@ def window_features(
 
 
 def all_window_features(
-    log: DataFrame, catalog: DataFrame | None, window_days: int = WINDOW_DAYS, weights: dict | None = None
+    log: DataFrame, catalog: DataFrame | None, window_days: int = WINDOW_DAYS, weights: dict | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Features of every label day whose window holds a row, from one pass over the log.
 
     The label days run from ``min_date + 1`` to ``max_date + W``; training windows, the
     prediction window and the log's date range all follow from this one table.
     """
-    return window_features(log, catalog, None, None, window_days, True, weights)
+    return window_features(log, catalog, None, None, window_days, True, weights, tasks=tasks)
 
 
 def bounds_from_windows(windows: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -237,10 +243,11 @@ def training_features(
     max_date: dt.date,
     window_days: int = WINDOW_DAYS,
     weights: dict | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Labelled features of every training label day ``min_date+W .. max_date``."""
     return window_features(
-        log, catalog, _days(min_date, window_days), max_date, window_days, True, weights, whole_log=True
+        log, catalog, _days(min_date, window_days), max_date, window_days, True, weights, whole_log=True, tasks=tasks
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import FINAL, Preset
 from nextbuy.operators import clean, features
-from nextbuy.session import reuse
+from nextbuy.session import reuse, tasks_for
 from nextbuy.sources.tables import load_items, load_log, load_scores
 
 
@@ -43,6 +43,11 @@ class Inputs:
     def log(self) -> DataFrame:
         return load_log(self.spark, self.folder)
 
+    @cached_property
+    def tasks(self) -> int:
+        """Tasks for steps that gather the log's rows by key (the count reads no column)."""
+        return tasks_for(self.spark, self.log.count())
+
     @cached_property
     def items(self) -> DataFrame:
         return load_items(self.spark, self.folder)
@@ -78,7 +83,9 @@ class Inputs:
     @cached_property
     def windows(self) -> DataFrame:
         """Features of every label day with window rows, built in one pass and kept."""
-        return reuse(features.all_window_features(self.parsed, self.catalog, self.preset.window_days, self.preset.weights))
+        return reuse(features.all_window_features(
+            self.parsed, self.catalog, self.preset.window_days, self.preset.weights, self.tasks
+        ))
 
     @cached_property
     def bounds(self) -> tuple[dt.date, dt.date]:
@@ -110,7 +117,8 @@ class Inputs:
             first = self.min_date + dt.timedelta(days=self.preset.window_days)
             return self.windows.where(F.col("label_day").between(F.lit(first), F.lit(self.max_date)))
         return features.training_features(
-            self.parsed, self.catalog, self.min_date, self.max_date, self.preset.window_days, self.preset.weights
+            self.parsed, self.catalog, self.min_date, self.max_date, self.preset.window_days, self.preset.weights,
+            self.tasks,
         )
 
     @cached_property

@@ -8,7 +8,8 @@ import io
 import pytest
 
 from conftest import data_dir
-from nextbuy.plans import candidates, cleaning, training, tuning, windows
+from nextbuy import session
+from nextbuy.plans import candidates, cleaning, recommend, training, tuning, windows
 from nextbuy.plans.inputs import Inputs
 
 
@@ -21,7 +22,7 @@ def plan(df) -> str:
 
 def test_all_windows_take_one_shuffle_of_the_log(spark):
     text = plan(windows.window_pair_features(spark, data_dir("sf0.001")))
-    assert text.count("hashpartitioning(label_day") == 1
+    assert text.count("hashpartitioning(user_id") == 1 and "hashpartitioning(label_day" not in text
     assert "BroadcastHashJoin" in text
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,behavior_type:int,time:string>" in text
 
@@ -58,3 +59,10 @@ def test_few_day_jobs_push_a_time_range_to_the_scan(spark):
     for job in (windows.prediction_window_features, windows.build_window_features, windows.window_slice):
         text = plan(job(spark, data_dir("sf0.001")))
         assert "GreaterThanOrEqual(time," in text and "LessThanOrEqual(time," in text
+
+
+def test_a_longer_log_gets_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    assert inputs.tasks == max(spark.sparkContext.defaultParallelism, -(-inputs.log.count() // 100))
+    assert f", {inputs.tasks}), REPARTITION_BY_NUM" in plan(inputs.training)
