@@ -66,3 +66,10 @@ def test_a_longer_log_gets_more_tasks(spark, monkeypatch):
     inputs = Inputs(spark, data_dir("sf0.001"))
     assert inputs.tasks == max(spark.sparkContext.defaultParallelism, -(-inputs.log.count() // 100))
     assert f", {inputs.tasks}), REPARTITION_BY_NUM" in plan(inputs.training)
+
+
+def test_the_holdout_run_drops_no_kept_table_of_its_own(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(recommend, "Inputs", lambda *args, keep=False, **more: made.append(keep) or Inputs(*args, keep=keep, **more))
+    recommend.holdout_next_day_f1(spark, data_dir("sf0.001"))
+    assert made == [False, True]  # new inputs refresh the tables, so none may follow those that keep theirs
