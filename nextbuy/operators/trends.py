@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import BUY, CART, FAVOURITE, VIEW
 from nextbuy.operators.clean import parse_times
+from nextbuy.session import gathered
 
 WEEK = 7
 TOP_ITEMS = 10
@@ -50,15 +51,15 @@ def purchase_funnel(log: DataFrame) -> DataFrame:
     return counts.withColumn("buy_rate", rate).drop("both")
 
 
-def trending_items(log: DataFrame, min_date: dt.date, max_date: dt.date, top: int = TOP_ITEMS) -> DataFrame:
+def trending_items(log: DataFrame, min_date: dt.date, max_date: dt.date, top: int = TOP_ITEMS, tasks: int | None = None) -> DataFrame:
     """Per date and category, the ``top`` items whose rows rose most against the week before.
 
     Every item and day is counted once and then added to the two weeks of each date that it belongs to, days
-    without rows included. Ties go to the busier item, then to the smaller id. Each task ranks its own items
-    before the shuffle and sends at most ``top`` for a date and category.
+    without rows included. Ties go to the busier item, then to the smaller id. The items are dealt to ``tasks``
+    tasks. Each ranks its own and sends at most ``top`` for a date and category.
     """
     key = ["item_category", "item_id"]
-    daily = log.groupBy(*key, "date").agg(F.count("*").alias("rows")).repartition(*key)
+    daily = gathered(log.select(*key, "date"), key, tasks).groupBy(*key, "date").agg(F.count("*").alias("rows"))
     dealt = daily.select(*key, "rows", "date", F.explode(F.sequence(F.lit(0), F.lit(2 * WEEK - 1))).alias("age"))
     dealt = dealt.select(*key, "rows", "age", F.date_add("date", F.col("age")).alias("date"))
     dealt = dealt.where(F.col("date").between(F.lit(min_date + dt.timedelta(days=2 * WEEK - 1)), F.lit(max_date)))

@@ -119,3 +119,9 @@ def test_selections_are_compared_with_missing_ids(spark):
     assert got == {(1, 5): "both", (None, 5): "both", (2, None): "final", (3, 5): "variant"}
     same = compare_pairs({"final": sides["final"], "variant": sides["final"]})
     assert {r["found_in"] for r in same.collect()} == {"both"} and same.count() == 3
+
+
+def test_trends_count_each_item_in_the_task_that_ranks_it(spark):
+    rows = log(spark, [(u, 1, 1, 24 * 13) for u in range(3)])
+    got = trends.trending_items(rows, hour(0).date(), hour(24 * 13).date(), tasks=5)
+    assert rows_of(got) == [(hour(24 * 13).date(), 7, 1, 1, 3, 0, 3)]
