@@ -28,22 +28,25 @@ def dated(log: DataFrame) -> DataFrame:
     return parse_times(log).select("user_id", "item_id", "behavior_type", "item_category", F.to_date("time").alias("date"))
 
 
-def purchase_funnel(log: DataFrame) -> DataFrame:
+def purchase_funnel(log: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct pairs at each step of the funnel by day and category, by day, by category and overall.
 
     A pair's steps are folded into four bits per day and category, and the bits of larger groups are those
-    of their parts put together. So all levels come from one pass, and a pair counts once in each.
+    of their parts put together. So all levels come from one pass, and a pair counts once in each. The pairs
+    are dealt to ``tasks`` tasks, each of which does this for its own.
     """
     pair = ["user_id", "item_id"]
     bits = sum((F.when(F.col("behavior_type") == code, 1 << k).otherwise(0) for k, code in enumerate(STEPS.values())), F.lit(0))
-    steps = log.groupBy("date", "item_category", *pair).agg(F.bit_or(bits).alias("steps"))
-    sets = [[*group, *pair] for group in (["date", "item_category"], ["date"], ["item_category"], [])]
-    grouped = steps.groupingSets([[F.col(c) for c in s] for s in sets], "date", "item_category", *pair)
-    pairs = grouped.agg(F.bit_or("steps").alias("steps"), F.grouping("date").alias("all_dates"), F.grouping("item_category").alias("all_categories"))
-    level = F.when(F.expr("all_dates + all_categories = 2"), "all").when(F.col("all_dates") == 1, "category")
-    level = level.when(F.col("all_categories") == 1, "day").otherwise("day_category")
+    steps = gathered(log.select("date", "item_category", *pair, "behavior_type"), pair, tasks).groupBy("date", "item_category", *pair).agg(F.bit_or(bits).alias("steps"))
+    level = F.explode(F.array(*map(F.lit, ("day_category", "day", "category", "all")))).alias("level")
+    of = lambda column, *levels: F.when(F.col("level").isin(*levels), F.col(column)).alias(column)
+    parts = steps.select("*", level).select(
+        "level", of("date", "day_category", "day"), of("item_category", "day_category", "category"), *pair, "steps"
+    )
+    group = ["level", "date", "item_category"]
+    pairs = parts.groupBy(*group, *pair).agg(F.bit_or("steps").alias("steps"))
     reached = {name: F.col("steps").bitwiseAND(1 << k) > 0 for k, name in enumerate(STEPS)}
-    counts = pairs.groupBy(level.alias("level"), "date", "item_category").agg(
+    counts = pairs.groupBy(*group).agg(
         *(F.count_if(hit).alias(f"{name}_pairs") for name, hit in reached.items()),
         F.count_if(reached["view"] & reached["buy"]).alias("both"),
     )

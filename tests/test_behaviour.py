@@ -125,3 +125,8 @@ def test_trends_count_each_item_in_the_task_that_ranks_it(spark):
     rows = log(spark, [(u, 1, 1, 24 * 13) for u in range(3)])
     got = trends.trending_items(rows, hour(0).date(), hour(24 * 13).date(), tasks=5)
     assert rows_of(got) == [(hour(24 * 13).date(), 7, 1, 1, 3, 0, 3)]
+
+
+def test_the_funnel_shuffles_pairs_once(spark, capsys):
+    trends.purchase_funnel(log(spark, [(1, 5, 1, 1)]), tasks=5).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(user_id") == 1
