@@ -130,3 +130,9 @@ def test_trends_count_each_item_in_the_task_that_ranks_it(spark):
 def test_the_funnel_shuffles_pairs_once(spark, capsys):
     trends.purchase_funnel(log(spark, [(1, 5, 1, 1)]), tasks=5).explain()
     assert capsys.readouterr().out.count("hashpartitioning(user_id") == 1
+
+
+def test_pairs_that_did_the_same_all_count(spark):
+    rows = log(spark, [(u, 5, code, 24 * day) for u in range(4) for code, day in ((3, 5), (4, 7))] + [(9, 5, 1, 0)])
+    got = sorted(rows_of(window_study.compare_window_lengths(rows, hour(0).date(), hour(24 * 7).date(), tasks=5)))
+    assert [r[:5] for r in got] == [(1, 0, 4, 0, 0.0)] + [(w, 4, 4, 4, 1.0) for w in range(2, 7)] + [(7, 5, 4, 4, 0.8 + 0.2)]
