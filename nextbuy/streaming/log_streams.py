@@ -9,9 +9,8 @@ keyed by the micro-batch id and replaced when a batch is replayed, so a replay n
 twice. Where a job upserts, it writes each batch's changed rows under that batch's id and the
 table's current content is, per key, the row of the latest batch that wrote the key.
 
-State. Per-key aggregates use Spark's state store, which holds one entry per key (per day and
-pair); a watermark could bound it further when lateness has a known limit, at the price of
-dropping rows later than that.
+State. The counts per day and pair are kept in their output table alone: a batch adds its own to those
+of the days it touches, so no second copy of them is held or saved. Hours and purchases use Spark's state store.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from nextbuy.functions.times import readable_hour
 from nextbuy.operators import clean
 from nextbuy.operators.features import LABELLED_COLUMNS, features_from_daily
 from nextbuy.operators.profile import hourly_counts
-from nextbuy.session import reuse, run_folder
+from nextbuy.session import gathered, reuse, run_folder, tasks_for
 from nextbuy.sources.tables import load_items
 
 LOG_SCHEMA = T.StructType(
@@ -46,6 +45,7 @@ LOG_SCHEMA = T.StructType(
 )
 
 DAILY_KEY = ["date", "user_id", "item_id"]
+DAILY_COUNTS = ["view_cnt", "fav_cnt", "cart_cnt", "buy_cnt", "other_cnt"]
 
 
 def read_log_stream(spark: SparkSession, folder: str, pattern: str = "behavior_log*.parquet",
@@ -168,12 +168,9 @@ def streaming_hourly_counts(spark: SparkSession, tables: str, output: str | None
 # ---------------------------------------------------------------- daily pair activity
 
 
-def _daily_counts(stream: DataFrame) -> DataFrame:
-    parsed = stream.select(
-        "user_id", "item_id", "behavior_type", readable_hour(F.col("time")).alias("time")
-    ).where(F.col("time").isNotNull()).withColumn("date", F.to_date("time"))
+def _daily_counts(rows: DataFrame, tasks: int) -> DataFrame:
     code = F.col("behavior_type")
-    return parsed.groupBy(*DAILY_KEY).agg(
+    return gathered(rows, ["user_id", "item_id"], tasks).groupBy(*DAILY_KEY).agg(
         F.count_if(code == VIEW).alias("view_cnt"),
         F.count_if(code == FAVOURITE).alias("fav_cnt"),
         F.count_if(code == CART).alias("cart_cnt"),
@@ -189,10 +186,27 @@ DAILY_SCHEMA = (
 )
 
 
+def _latest_daily(changes: DataFrame) -> DataFrame:
+    """The latest row of every (date, user, item), its pair's rows together in one task.
+
+    Counts and times only grow from batch to batch, so the latest are the largest.
+    """
+    rows = gathered(changes, ["user_id", "item_id"], tasks_for(changes.sparkSession, changes.count()))
+    return rows.groupBy(*DAILY_KEY).agg(*(F.max(c).alias(c) for c in (*DAILY_COUNTS, "last_time")))
+
+
+def _with_earlier(counts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The keys of ``counts`` with what ``earlier`` holds for them added."""
+    both = counts.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+    added = both.groupBy(*DAILY_KEY).agg(
+        *(F.sum(c).alias(c) for c in DAILY_COUNTS), F.max("last_time").alias("last_time"), F.bool_or("new").alias("new")
+    )
+    return added.where("new").drop("new")
+
+
 def read_daily_table(spark: SparkSession, output: str) -> DataFrame:
     """Current per-day pair counts: the latest row of every (date, user, item)."""
-    changes = read_or_empty(spark, os.path.join(output, "daily"), DAILY_SCHEMA)
-    daily = latest_per_key(changes, DAILY_KEY)
+    daily = _latest_daily(read_or_empty(spark, os.path.join(output, "daily"), DAILY_SCHEMA))
     return daily.select(
         *DAILY_KEY, "view_cnt", "fav_cnt", "cart_cnt", "buy_cnt", "other_cnt",
         weighted_sum(F.col("view_cnt"), F.col("fav_cnt"), F.col("cart_cnt"), F.col("buy_cnt")).alias("weighted_score"),
@@ -204,19 +218,27 @@ def daily_activity_stream(spark: SparkSession, stream: DataFrame, output: str, o
                           after_batch=None) -> StreamingQuery:
     """Upsert the changed (date, user, item) rows of every batch into ``output/daily``.
 
-    Update mode emits each changed key's full aggregate, so the latest row of a key is its
-    value; a late row changes the row of its own date only.
+    Each changed key is written with its whole counts, so the latest row of a key is its value; a late
+    row changes the row of its own date only. A repeated batch reads only what the batches before it wrote.
     """
+    path = os.path.join(output, "daily")
+    parsed = stream.select(
+        "user_id", "item_id", "behavior_type", readable_hour(F.col("time")).alias("time")
+    ).where(F.col("time").isNotNull()).withColumn("date", F.to_date("time"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        size = df.groupBy("date").count().collect()  # one row per day
+        counts = _daily_counts(df, tasks_for(spark, sum(r["count"] for r in size)))
+        earlier = read_or_empty(spark, path, DAILY_SCHEMA).where(F.col("batch") < batch_id)
+        earlier = earlier.where(F.col("date").isin([r["date"] for r in size]))
+        if size and not earlier.isEmpty():
+            counts = _with_earlier(counts, _latest_daily(earlier))
         # Partitioned by date too, so readers of a few days touch only those days' files.
-        write_batch(df, os.path.join(output, "daily"), batch_id, ["date"])
+        write_batch(counts, path, batch_id, ["date"])
         if after_batch is not None:
-            after_batch(df, batch_id)
-        df.unpersist()
+            after_batch([r["date"] for r in size], batch_id)
 
-    return start_stream(_daily_counts(stream), os.path.join(output, "_progress"), batch, mode="update", once=once)
+    return start_stream(parsed, os.path.join(output, "_progress"), batch, once=once)
 
 
 def streaming_daily_pair_activity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -297,8 +319,7 @@ def window_features_stream(spark: SparkSession, stream: DataFrame, items: DataFr
     """
     catalog = reuse(clean.target_catalog(items))
 
-    def after(changed: DataFrame, batch_id: int) -> None:
-        dates = [r["date"] for r in changed.select("date").distinct().collect()]
+    def after(dates: list[dt.date], batch_id: int) -> None:
         if not dates:
             return
         label_days = sorted({d + dt.timedelta(days=k) for d in dates for k in range(window_days + 1)})
@@ -306,8 +327,8 @@ def window_features_stream(spark: SparkSession, stream: DataFrame, items: DataFr
         daily = read_daily_table(spark, output).where(F.col("date").between(F.lit(lo), F.lit(label_days[-1])))
         rows = features_from_daily(daily, catalog, label_days, window_days)
         write_batch(rows, os.path.join(output, "features"), batch_id, ["label_day"])
-        write_batch(changed.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date")),
-                     os.path.join(output, "bounds"), batch_id)
+        write_batch(spark.createDataFrame([(min(dates), max(dates))], "min_date date, max_date date"),
+                    os.path.join(output, "bounds"), batch_id)
 
     return daily_activity_stream(spark, stream, output, once=once, after_batch=after)
 

@@ -93,3 +93,9 @@ def test_window_features(spark, arrival, scratch):
     training = windows.window_pair_features(spark, arrival[2])
     prediction = windows.prediction_window_features(spark, arrival[2]).selectExpr("*", "cast(null as int) as label")
     assert_same_rows(rows_of(got), rows_of(training.unionByName(prediction)))
+
+
+def test_daily_counts_live_in_their_table_alone(spark, arrival, scratch):
+    _run_twice(spark, arrival, scratch, lambda s, out: ls.daily_activity_stream(spark, s, out))
+    assert os.path.isdir(os.path.join(scratch, "_progress", "offsets"))
+    assert not os.path.exists(os.path.join(scratch, "_progress", "state"))
