@@ -222,23 +222,22 @@ def daily_activity_stream(spark: SparkSession, stream: DataFrame, output: str, o
     row changes the row of its own date only. A repeated batch reads only what the batches before it wrote.
     """
     path = os.path.join(output, "daily")
-    parsed = stream.select(
-        "user_id", "item_id", "behavior_type", readable_hour(F.col("time")).alias("time")
-    ).where(F.col("time").isNotNull()).withColumn("date", F.to_date("time"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        size = df.groupBy("date").count().collect()  # one row per day
-        counts = _daily_counts(df, tasks_for(spark, sum(r["count"] for r in size)))
+        own = reuse(_daily_counts(clean.parsed_log(df), tasks_for(spark, df.count())))
+        dates = [r["date"] for r in own.select("date").distinct().collect()]  # one row per day
         earlier = read_or_empty(spark, path, DAILY_SCHEMA).where(F.col("batch") < batch_id)
-        earlier = earlier.where(F.col("date").isin([r["date"] for r in size]))
-        if size and not earlier.isEmpty():
-            counts = _with_earlier(counts, _latest_daily(earlier))
-        # Partitioned by date too, so readers of a few days touch only those days' files.
-        write_batch(counts, path, batch_id, ["date"])
+        earlier = earlier.where(F.col("date").isin(dates))
+        counts = own
+        if dates and not earlier.isEmpty():
+            counts = _with_earlier(own, _latest_daily(earlier))
+        # Sorted, so readers of a few days skip the rest of a file. A file for every day and task would grow too many.
+        write_batch(counts.sortWithinPartitions("date"), path, batch_id)
         if after_batch is not None:
-            after_batch([r["date"] for r in size], batch_id)
+            after_batch(dates, batch_id, own)
+        own.unpersist()
 
-    return start_stream(parsed, os.path.join(output, "_progress"), batch, once=once)
+    return start_stream(stream, os.path.join(output, "_progress"), batch, once=once)
 
 
 def streaming_daily_pair_activity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -319,14 +318,17 @@ def window_features_stream(spark: SparkSession, stream: DataFrame, items: DataFr
     """
     catalog = reuse(clean.target_catalog(items))
 
-    def after(dates: list[dt.date], batch_id: int) -> None:
+    def after(dates: list[dt.date], batch_id: int, own: DataFrame) -> None:
         if not dates:
             return
         label_days = sorted({d + dt.timedelta(days=k) for d in dates for k in range(window_days + 1)})
         lo = label_days[0] - dt.timedelta(days=window_days)
-        daily = read_daily_table(spark, output).where(F.col("date").between(F.lit(lo), F.lit(label_days[-1])))
+        in_reach = F.col("date").between(F.lit(lo), F.lit(label_days[-1]))
+        earlier = read_or_empty(spark, os.path.join(output, "daily"), DAILY_SCHEMA).where(F.col("batch") < batch_id)
+        # Without earlier rows of these days the batch's own counts are whole, and already together by pair.
+        daily = own if earlier.where(in_reach).isEmpty() else read_daily_table(spark, output).where(in_reach)
         rows = features_from_daily(daily, catalog, label_days, window_days)
-        write_batch(rows, os.path.join(output, "features"), batch_id, ["label_day"])
+        write_batch(rows.sortWithinPartitions("label_day"), os.path.join(output, "features"), batch_id)
         write_batch(spark.createDataFrame([(min(dates), max(dates))], "min_date date, max_date date"),
                     os.path.join(output, "bounds"), batch_id)
 

@@ -99,3 +99,14 @@ def test_daily_counts_live_in_their_table_alone(spark, arrival, scratch):
     _run_twice(spark, arrival, scratch, lambda s, out: ls.daily_activity_stream(spark, s, out))
     assert os.path.isdir(os.path.join(scratch, "_progress", "offsets"))
     assert not os.path.exists(os.path.join(scratch, "_progress", "state"))
+
+
+def test_files_do_not_multiply_with_the_days(spark, arrival, scratch):
+    folder = arrival[0]
+    _feed(folder, arrival[1], 1)
+    stream = ls.read_log_stream(spark, folder)
+    ls.run_until_caught_up(ls.window_features_stream(spark, stream, load_items(spark, folder), scratch))
+    tasks = spark.sparkContext.defaultParallelism
+    for table in ("daily", "features"):
+        files = [f for _, _, names in os.walk(os.path.join(scratch, table)) for f in names if f.endswith(".parquet")]
+        assert 0 < len(files) <= tasks
