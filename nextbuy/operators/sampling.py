@@ -6,6 +6,10 @@ negatives with the smallest hashes. Finding them never sorts a whole window in o
 hash's leading bits split a window of ``n`` rows into about ``sqrt(n)`` buckets, a grouped
 count per (window, bucket) locates the bucket where the quota is reached, and only that one
 bucket, about ``sqrt(n)`` rows, is ranked row by row.
+
+Hashing every negative is the costly part, so it is done once: rows whose hash is small enough to
+be drawn are stored, and buckets are counted among those. Should any window have too few of them,
+all rows are used.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import MIN_POSITIVES, SEED, QuotaTiers
 from nextbuy.functions.behavior import bucket_bits, draw_bucket, draw_key, draw_prefix
+from nextbuy.session import stored
 
 KEY = ["label_day", "user_id", "item_id"]
 
@@ -71,16 +76,38 @@ def _ranked_prefix(rows: DataFrame, limits: DataFrame, limit_col: str, size_col:
     return chosen.drop("cut_bucket", "need", bucket, "_rank")
 
 
+def collected(days: DataFrame) -> DataFrame:
+    """A table of one row per day, held by itself so that later steps don't build it from the log again."""
+    return days.sparkSession.createDataFrame(days.toArrow(), days.schema)
+
+
+def _drawable(negatives: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+    """Negatives with their draw key: of each window the stored rows with the smallest, at least its quota."""
+    # Keys are even, so this share of them holds the quota but for a chance below one in a trillion.
+    share = (F.col("quota") + 8 * F.sqrt("quota") + 32) / F.col("neg_cnt")
+    bound = F.when(share < 1, F.lower(F.lpad(F.hex(F.floor(share * 2**32).cast("bigint")), 8, "0")))
+    # The day's text comes from the few quotas, as making it for every row takes as long as the hash.
+    days = collected(quotas.select("label_day", bound.alias("_bound"), F.col("label_day").cast("string").alias("_day")))
+    keyed = negatives.join(F.broadcast(days), "label_day").withColumn(
+        "_key", draw_key(seed, "negatives", "_day", "user_id", "item_id")
+    )
+    rows = stored(keyed.where(F.col("_bound").isNull() | (F.col("_key") < F.col("_bound"))), "drawable-negatives")
+    found = {r["label_day"]: r["count"] for r in rows.groupBy("label_day").count().collect()}
+    cut = {r["label_day"] for r in days.where("_bound is not null").collect()}
+    short = [r for r in quotas.collect() if r["label_day"] in cut and found.get(r["label_day"], 0) < r["quota"]]
+    return keyed if short else rows
+
+
 def sample_negatives(features: DataFrame, quotas: DataFrame, seed: int = SEED) -> DataFrame:
     """Exactly ``quota`` label-0 rows of each window in ``quotas``, each at most once."""
-    cols = features.columns
-    negatives = features.where(F.col("label") == 0).withColumn("_key", draw_key(seed, "negatives", *KEY))
-    chosen = _ranked_prefix(negatives, quotas, "quota", "neg_cnt", "_key")
-    return chosen.select(*cols)
+    quotas = collected(quotas)
+    drawable = _drawable(features.where(F.col("label") == 0), quotas, seed)
+    return _ranked_prefix(drawable, quotas, "quota", "neg_cnt", "_key").select(*features.columns)
 
 
 def balanced_training_set(features: DataFrame, quotas: DataFrame, seed: int = SEED) -> DataFrame:
     """Every positive of each window in ``quotas`` plus its sampled negatives."""
+    quotas = collected(quotas)
     positives = features.where(F.col("label") == 1).join(
         F.broadcast(quotas.select("label_day")), "label_day", "left_semi"
     )

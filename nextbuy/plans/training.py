@@ -14,7 +14,7 @@ from nextbuy.operators.evaluate import best_thresholds, feature_auc, threshold_s
 from nextbuy.operators.features import LABELLED_COLUMNS, MODEL_INPUTS
 from nextbuy.operators.profile import score_summary
 from nextbuy.plans.inputs import Inputs, published
-from nextbuy.session import reuse, run_folder
+from nextbuy.session import reuse, run_folder, stored
 
 
 def eligible(inputs: Inputs) -> DataFrame:
@@ -26,8 +26,12 @@ def quotas(inputs: Inputs) -> DataFrame:
     return sampling.negative_quota(eligible(inputs), inputs.preset.quota)
 
 
-def balanced(inputs: Inputs) -> DataFrame:
-    return sampling.balanced_training_set(inputs.training_windows, quotas(inputs), inputs.preset.seed)
+def balanced(inputs: Inputs, days: list | None = None) -> DataFrame:
+    """The balanced rows of the given label days (default: every eligible one)."""
+    limits = quotas(inputs)
+    if days is not None:
+        limits = limits.where(F.col("label_day").isin(days))
+    return sampling.balanced_training_set(inputs.training_windows, limits, inputs.preset.seed)
 
 
 def eligible_days(inputs: Inputs) -> list:
@@ -105,8 +109,7 @@ def fit_models(inputs: Inputs, days: list | None = None, output: str | None = No
     """
     days = eligible_days(inputs) if days is None else days
     path = output or run_folder(inputs.spark, "purchase-models")
-    train = balanced(inputs).where(F.col("label_day").isin(days))
-    trees = model.fit_windows(train, inputs.preset.trees)
+    trees = model.fit_windows(balanced(inputs, days), inputs.preset.trees)
     trees.write.mode("overwrite").partitionBy("label_day").parquet(path)
     return inputs.spark.read.schema(model.TREES).parquet(path)
 
@@ -173,7 +176,9 @@ def backtest(inputs: Inputs, trees: DataFrame) -> DataFrame:
 
     Rows with equal model inputs have equal scores, so the sweep reads their counts.
     """
-    counted = model.cells(inputs.training_windows, "label_day", "label").withColumn("model_day", F.col("label_day"))
+    # Stored, as scoring deals rows by range and so reads them twice.
+    counted = stored(model.cells(inputs.training_windows, "label_day", "label"), "window-inputs")
+    counted = counted.withColumn("model_day", F.col("label_day"))
     windows = trees.select("label_day").distinct()
     return best_thresholds(threshold_sweep(model.score_rows(trees, counted), windows, inputs.preset.grid, F.col("rows")))
 

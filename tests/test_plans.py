@@ -55,6 +55,12 @@ def test_no_single_partition_step(spark, job):
     assert "SinglePartition" not in plan(job(spark, data_dir("sf0.001")))
 
 
+def test_negatives_are_hashed_once(spark):
+    """The drawn rows come from a stored table, so reading them hashes no row again."""
+    text = plan(training.sample_negatives(spark, data_dir("sf0.001")))
+    assert "md5" not in text and "InMemoryTableScan" not in text
+
+
 def test_few_day_jobs_push_a_time_range_to_the_scan(spark):
     for job in (windows.prediction_window_features, windows.build_window_features, windows.window_slice):
         text = plan(job(spark, data_dir("sf0.001")))

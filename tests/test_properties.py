@@ -49,6 +49,14 @@ def test_draw_takes_every_negative_when_the_quota_allows(spark):
     assert drawn.count() == feats.where(F.col("label") == 0).count()
 
 
+def test_draw_is_exact_where_too_few_small_keys_are_found(spark):
+    feats = _labelled(spark, n_days=1, per_day=600, seed=3)
+    quotas = spark.createDataFrame([(D(2014, 12, 1), 200, 10**6)], "label_day date, quota bigint, neg_cnt bigint")
+    drawn = sampling.sample_negatives(feats, quotas, 42).select("item_id").collect()
+    keyed = feats.where("label = 0").select("item_id", F.md5(F.concat_ws(":", F.lit("42:negatives"), *sampling.KEY)).alias("key"))
+    assert sorted(drawn) == sorted(keyed.orderBy("key").limit(200).select("item_id").collect())
+
+
 def test_positions_are_a_permutation(spark):
     feats = _labelled(spark)
     ordered = sampling.shuffle_rows(feats, 42)
