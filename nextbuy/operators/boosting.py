@@ -35,30 +35,36 @@ class Histograms:
         self.owner = np.repeat(np.arange(len(columns)), sizes)
         self.places = self.codes[:, columns] + self.starts
 
-    def best_split(self, cells: np.ndarray, sums: np.ndarray, settings: TreeSettings):
-        """(gain, input, threshold code) of the node's best allowed split, or None."""
+    def best_splits(self, nodes: list[np.ndarray], sums: np.ndarray, settings: TreeSettings) -> list:
+        """(gain, input, threshold code) of the best allowed split of each node's cells, or None."""
         l1, l2, least = settings.l1_penalty, settings.l2_penalty, settings.min_rows_per_leaf
-        places = self.places[cells].ravel()
-        total = sums[:, cells].sum(axis=1)
-        if total[2] < 2 * least:
-            return None
-        running = np.stack([
-            np.cumsum(np.bincount(places, np.repeat(s, len(self.columns)), len(self.owner))) for s in sums[:, cells]
-        ])
+        best = [None] * len(nodes)
+        of_nodes = [sums[:, cells] for cells in nodes]
+        totals = [own.sum(axis=1) for own in of_nodes]
+        large = [i for i, total in enumerate(totals) if total[2] >= 2 * least]
+        if not large:
+            return best
+        width = len(self.owner)
+        places = np.concatenate([(self.places[nodes[i]] + k * width).ravel() for k, i in enumerate(large)])
+        weights = np.repeat(np.concatenate([of_nodes[i] for i in large], axis=1), len(self.columns), axis=1)
+        bins = np.stack([np.bincount(places, w, len(large) * width) for w in weights])
+        running = np.cumsum(bins.reshape(3, len(large), width), axis=2)
+        total = np.stack([totals[i] for i in large], axis=1)[:, :, None]
         # Every input sums to the same total, so the sums before an input are multiples of it.
-        left = running - total[:, None] * self.owner
-        right = total[:, None] - left
+        left = running - total * self.owner
+        right = total - left
         allowed = (np.minimum(left[2], right[2]) >= least - 0.5) & (np.minimum(left[1], right[1]) >= MIN_CURVATURE)
-        if not allowed.any():
-            return None
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gains = sum(shrunk(g, l1) ** 2 / (h + l2) for g, h, _ in (left, right))
-        gains = np.where(allowed, gains - shrunk(total[0], l1) ** 2 / (total[1] + l2), -np.inf)
-        place = int(np.argmax(gains))
-        if gains[place] <= 1e-9:
-            return None
-        column = self.owner[place]
-        return gains[place], int(self.columns[column]), place - self.starts[column]
+        for k, i in enumerate(large):
+            (at,) = np.nonzero(allowed[k])
+            if not len(at):
+                continue
+            gains = sum(shrunk(side[0, k, at], l1) ** 2 / (side[1, k, at] + l2) for side in (left, right))
+            gains -= shrunk(totals[i][0], l1) ** 2 / (totals[i][1] + l2)
+            place = int(np.argmax(gains))
+            if gains[place] > 1e-9:
+                column = self.owner[at[place]]
+                best[i] = gains[place], int(self.columns[column]), at[place] - self.starts[column]
+        return best
 
 
 def grow(hist: Histograms, sums: np.ndarray, settings: TreeSettings):
@@ -67,7 +73,7 @@ def grow(hist: Histograms, sums: np.ndarray, settings: TreeSettings):
     Rows whose input is at most the threshold go left; leaves have input -1. None if the root can't split.
     """
     members = [np.arange(sums.shape[1])]
-    splits = [hist.best_split(members[0], sums, settings)]
+    splits = hist.best_splits(members, sums, settings)
     if splits[0] is None:
         return None
     tree = [[-1, 0.0, -1, -1]]
@@ -78,10 +84,10 @@ def grow(hist: Histograms, sums: np.ndarray, settings: TreeSettings):
         _, column, code = splits[node]
         goes_left = hist.codes[members[node], column] <= code
         tree[node] = [column, float(hist.values[column][code]), len(tree), len(tree) + 1]
-        for side in (members[node][goes_left], members[node][~goes_left]):
-            tree.append([-1, 0.0, -1, -1])
-            members.append(side)
-            splits.append(hist.best_split(side, sums, settings))
+        sides = [members[node][goes_left], members[node][~goes_left]]
+        tree += [[-1, 0.0, -1, -1] for _ in sides]
+        members += sides
+        splits += hist.best_splits(sides, sums, settings)
         splits[node] = None
     steps, values, rows = np.zeros(sums.shape[1]), [], []
     for (column, *_), cells in zip(tree, members):
@@ -121,7 +127,7 @@ def boost(inputs: np.ndarray, positives: np.ndarray, rows: np.ndarray, settings:
         found = grow(hist, sums, settings)
         if found is None:
             hist.draw(np.arange(width))
-            if hist.best_split(np.arange(len(rows)), sums, settings) is None:
+            if hist.best_splits([np.arange(len(rows))], sums, settings) == [None]:
                 return
             continue  # another draw holds an input that splits
         grown += 1
