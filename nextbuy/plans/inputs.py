@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 from functools import cached_property
 
@@ -140,6 +141,16 @@ class Inputs:
             self.training, self.min_date, self.preset.earliest_start, self.preset.window_days
         )
 
+    def under(self, preset: Preset) -> Inputs:
+        """These inputs, with their kept tables, under another preset that has the same windows."""
+        if (preset.window_days, preset.weights) != (self.preset.window_days, self.preset.weights):
+            raise ValueError("the presets build different windows")
+        other = copy.copy(self)
+        other.preset = preset
+        for chosen in ("training_windows", "candidates"):
+            other.__dict__.pop(chosen, None)
+        return other
+
     def release(self) -> None:
         """Drop the kept tables once a job's results no longer depend on them."""
         if "windows" in self.__dict__:

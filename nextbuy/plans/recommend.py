@@ -34,15 +34,20 @@ def model_picks(inputs: Inputs) -> DataFrame:
     return selection.score_or_cart(scored, float(threshold))
 
 
+def submission(inputs: Inputs, output: str | None = None) -> DataFrame:
+    """Run the whole recommender on ``inputs``, write the submission and read it back."""
+    path = output or run_folder(inputs.spark, f"recommend-{inputs.preset.name}")
+    write_submission(model_picks(inputs), path)
+    return read_submission(inputs.spark, path)
+
+
 def recommend(spark: SparkSession, tables: str, preset: Preset, output: str | None = None) -> DataFrame:
-    """Run the whole recommender with ``preset``, write the submission and read it back."""
+    """The submission of ``preset`` over a folder of tables."""
     inputs = Inputs(spark, tables, preset, keep=True)
-    path = output or run_folder(spark, f"recommend-{preset.name}")
     try:
-        write_submission(model_picks(inputs), path)
+        return submission(inputs, output)
     finally:
         inputs.release()
-    return read_submission(spark, path)
 
 
 def recommend_next_day(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -55,9 +60,17 @@ def recommend_next_day_variant(spark: SparkSession, tables: str, output: str | N
     return recommend(spark, tables, VARIANT, output)
 
 
-def compare_submissions(spark: SparkSession, tables: str) -> DataFrame:
-    """Which pairs the submissions of the two presets share, and which only one of them has."""
-    return selection.compare_pairs({preset.name: recommend(spark, tables, preset) for preset in (FINAL, VARIANT)})
+def compare_submissions(spark: SparkSession, tables: str, presets: tuple[Preset, Preset] = (FINAL, VARIANT)) -> DataFrame:
+    """Which pairs the submissions of the two presets share, and which only one of them has.
+
+    Both runs read the same kept windows, which are built once.
+    """
+    inputs = Inputs(spark, tables, presets[0], keep=True)
+    try:
+        inputs.windows  # made before the presets part, so that both have it
+        return selection.compare_pairs({preset.name: submission(inputs.under(preset)) for preset in presets})
+    finally:
+        inputs.release()
 
 
 def recommend_stand_in(spark: SparkSession, tables: str, preset: Preset, output: str | None = None) -> DataFrame:

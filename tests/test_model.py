@@ -121,6 +121,23 @@ def test_whole_run_laws(spark, scratch, tables, preset):
     assert got <= allowed
 
 
+def test_compared_submissions_share_their_windows(spark, monkeypatch):
+    """Both runs get inputs with their own preset and one kept table of windows."""
+    seen = {}
+
+    def picks(inputs):
+        seen[inputs.preset.name] = inputs.windows
+        return inputs.candidates.select("user_id", "item_id")
+
+    monkeypatch.setattr(recommend, "model_picks", picks)
+    rows = recommend.compare_submissions(spark, data_dir("sf0.001")).collect()
+    assert seen["final"] is seen["variant"]
+    final = Inputs(spark, data_dir("sf0.001"), FINAL).candidates.count()
+    variant = Inputs(spark, data_dir("sf0.001"), VARIANT).candidates.count()
+    assert sum(r["found_in"] in ("both", "final") for r in rows) == final
+    assert sum(r["found_in"] in ("both", "variant") for r in rows) == variant
+
+
 @pytest.mark.parametrize("preset", [FINAL, VARIANT], ids=["final", "variant"])
 def test_backtest_reports_every_eligible_window(spark, preset):
     quick = replace(preset, trees=replace(preset.trees, trees=3, min_rows_per_leaf=5))
