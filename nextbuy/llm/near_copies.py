@@ -37,6 +37,7 @@ ORDERS = {1: 3, 2: 2}  # seed of each order and its steps per doubling of a toke
 MEAN_LETTERS = (3, 4, 5.5)
 COUNT_BITS = (22, 26)  # least and most of both sketches; the most takes 64 MB, or 128 MB for repeats
 REPEAT_BITS = (22, 29)
+ID_BITS = (20, 29)  # of the sets of documents whose texts a step needs; the most takes 64 MB
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -168,17 +169,22 @@ def _leaders(sketches: Sketches, size: int, percent: int):
     return lead
 
 
-def _component_rows(sketches: Sketches, order: int, size: int, percent: int):
+def _component_rows(sketches: Sketches, size: int, percent: int):
+    """Rows of the prefix tokens under every order, each text read once for all of them."""
+
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, "text"):
                 sets = shingle_sets(data, offsets, size)
-                token, owner, place = prefix_rows(sets, sketches, order, percent)
-                yield pa.record_batch({
-                    "token": token, "doc_id": rows["doc_id"].to_numpy(zero_copy_only=False)[owner],
-                    "component": rows["component"].to_numpy(zero_copy_only=False)[owner],
-                    "n_shingles": np.array([len(s) for s in sets], np.int32)[owner], "place": place.astype(np.int32),
-                })
+                many = np.array([len(s) for s in sets], np.int32)
+                for order in ORDERS:
+                    token, owner, place = prefix_rows(sets, sketches, order, percent)
+                    yield pa.record_batch({
+                        "token_order": pa.array(np.full(len(token), order, np.int32)), "token": token,
+                        "doc_id": rows["doc_id"].to_numpy(zero_copy_only=False)[owner],
+                        "component": rows["component"].to_numpy(zero_copy_only=False)[owner],
+                        "n_shingles": many[owner], "place": place.astype(np.int32),
+                    })
 
     return tokens
 
@@ -196,8 +202,12 @@ def _similar(size: int, percent: int):
     return compare
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity, compared on their whole sets."""
+def similar_pairs(pairs: DataFrame, texts: DataFrame, bits: int, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose texts reach the similarity, compared on their whole sets.
+
+    Only texts of the pairs are moved, found with ``2**bits`` cells.
+    """
+    texts = count_min.rows_among(texts, "doc_id", pairs.select(F.explode(F.array("a", "b"))), bits)
     whole = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     whole = whole.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return whole.select("a", "b", "text_a", "text_b").mapInArrow(_similar(size, percent), "a long, b long")
@@ -232,13 +242,16 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
         pairs = pairs.join(copies.toDF(side, "first"), side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
     pairs = kept(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "leader-pairs")
     sharing = led.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct().join(copies, "doc_id", "left_anti")
-    texts = kept(texts.join(sharing, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sharing-texts")
-    links = kept(similar_pairs(pairs, texts, size, percent), "leader-links")
-    groups = kept(connected(links), "groups")
-
-    labelled = texts.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    if not sets.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts = kept(texts.dropDuplicates(["doc_id"]), "texts")
+    bits = sketch_bits(8 * total[1], ID_BITS)
+    links = kept(similar_pairs(pairs, texts, bits, size, percent), "leader-links")
+    groups = connected(links).toDF("doc_id", "component")
+
+    members = kept(sharing.join(groups, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
+    labelled = count_min.rows_among(texts, "doc_id", members.select("doc_id"), bits).join(members, "doc_id")
     candidates = pairs_of_orders(labelled, sketches, size, percent).join(pairs, ["a", "b"], "left_anti")
-    more = similar_pairs(kept(candidates, "candidates"), texts, size, percent)
+    more = similar_pairs(kept(candidates, "candidates"), texts, bits, size, percent)
     ends = connected(links.unionAll(more).unionAll(copies.toDF("a", "b"))).toDF("doc_id", "component_id")
     rows = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return rows.join(ends, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -246,13 +259,15 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
 
 def pairs_of_orders(labelled: DataFrame, sketches: Sketches, size: int, percent: int) -> DataFrame:
     """Pairs from different components that share a prefix token under every order."""
+    schema = "token_order int, token long, doc_id long, component long, n_shingles int, place int"
+    rows = labelled.mapInArrow(_component_rows(sketches, size, percent), schema)
+    token = Window.partitionBy("token_order", "token")
+    rows = rows.withColumns({"low": F.min("component").over(token), "high": F.max("component").over(token)})
+    rows = kept(rows.where("low <> high").drop("low", "high"), "prefixes")
     found = None
     for order in ORDERS:
-        rows = labelled.mapInArrow(_component_rows(sketches, order, size, percent), "token long, doc_id long, component long, n_shingles int, place int")
-        token = Window.partitionBy("token")
-        rows = rows.withColumns({"low": F.min("component").over(token), "high": F.max("component").over(token)})
-        rows = kept(rows.where("low <> high").drop("low", "high"), "prefixes")
-        left, right = (rows.toDF("token", side, f"component_{side}", f"n_{side}", f"place_{side}") for side in "ab")
+        own = rows.where(F.col("token_order") == order).drop("token_order")
+        left, right = (own.toDF("token", side, f"component_{side}", f"n_{side}", f"place_{side}") for side in "ab")
         pairs = left.join(right, "token").where(
             f"a < b and component_a <> component_b and "
             f"{100 + percent} * least(n_a - place_a, n_b - place_b) >= {percent} * (n_a + n_b)"

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import numpy as np
 import pytest
 from corpus import WORD, documents, frame
 
+from nextbuy.llm import count_min
 from nextbuy.llm.components import connected
 from nextbuy.llm.near_copies import drop_near_copies, near_copies
 from nextbuy.llm.repeated_bytes import without_repeated_bytes
 from nextbuy.llm.repeated_passages import without_repeats
+from nextbuy.session import run_folder
 
 
 def groups_by_all_pairs(rows):
@@ -33,6 +38,35 @@ def test_near_copies_equal_all_pairs(spark, seed):
     assert got == groups_by_all_pairs(rows)
 
 
+def test_near_copies_store_no_texts(spark):
+    runs = Path(run_folder(spark, "any")).parent
+    before = set(runs.glob("*"))
+    near_copies(frame(spark, documents(6))).collect()
+    stored = [spark.read.parquet(str(folder)).columns for folder in set(runs.glob("*")) - before]
+    assert stored and not any("text" in columns for columns in stored)
+
+
+def test_rows_that_come_twice_change_no_group(spark):
+    rows = documents(7)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(frame(spark, rows * 2)).collect()}
+    assert got == groups_by_all_pairs(rows)
+
+
+def test_rows_among_keys_miss_none_and_add_few(spark):
+    found = count_min.rows_among(spark.range(50_000), "id", spark.range(0, 50_000, 50), 16)
+    ids = {r["id"] for r in found.collect()}
+    assert ids >= set(range(0, 50_000, 50)) and len(ids) < 3_000
+
+
+@pytest.mark.parametrize("copies, bits", [(1, 22), (3, 18)])
+def test_counts_of_a_sketch_add_up(spark, copies, bits):
+    keys = np.repeat(np.arange(40_000, dtype=np.uint64), copies)
+    shape = count_min.Shape(depth=1, bits=bits, most=255)
+    got = count_min.counts(spark.range(4, numPartitions=2), lambda batch: iter([keys] * len(batch)), shape)
+    want = np.minimum(4 * np.bincount(shape.cells(keys, 0), minlength=1 << bits), 255)
+    assert (got == want).all()
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = documents(3)
     want = {doc for doc, (_, group) in groups_by_all_pairs(rows).items() if doc == group}
